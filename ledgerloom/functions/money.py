@@ -56,7 +56,7 @@ def parse_amount(text: Column) -> Column:
     cast, and values too large for the money type become 0.00 as well.
     """
     s = strip(text)
-    parsed = F.try_cast(F.regexp_replace(s, "_", ""), MONEY_TYPE)
+    parsed = F.regexp_replace(s, "_", "").try_cast(MONEY_TYPE)
     return F.coalesce(F.when(s.rlike(PLAIN_NUMBER), parsed), F.lit(0).cast(MONEY_TYPE))
 
 

@@ -1,17 +1,24 @@
-"""Ready-to-run jobs: each reads the ledger tables under ``tables_dir`` and returns a report.
+"""Ready-to-run jobs: each reads the ledger tables under ``tables_dir`` and returns a result.
 
 Every function has the signature ``(spark, tables_dir) -> DataFrame`` and is
 lazy: nothing runs until the caller writes, counts or collects the result.
 Jobs that read raw journal lines first reduce them to the current ledger (per
-line id the highest revision, copies once).
+line id the highest revision, copies once).  Jobs that publish tables or
+files write them under a fresh folder of the session's checkpoint directory
+and return what they wrote, read back.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerloom.operators import audit, ledger_reports as lr, posting, sampling, summary_reports as sr
+from ledgerloom.operators import audit, ledger_reports as lr, posting, sampling, statements, summary_reports as sr
 from ledgerloom.operators.current import current_lines, latest_drivers
+from ledgerloom.plans import drivers_run, exports
+from ledgerloom.plans import ledger_load as plan_ledger_load
+from ledgerloom.plans import report_pack as plan_report_pack
+from ledgerloom.sinks.tables import materialize
+from ledgerloom.sinks.workspace import run_dir
 from ledgerloom.sources.tables import read_table, read_tables
 
 
@@ -235,3 +242,77 @@ def approx_amount_quantiles(spark, tables_dir):
 
 def audit_sample(spark, tables_dir):
     return sampling.audit_sample(_lines(spark, tables_dir), k=25, seed=42)
+
+
+# XML statements.
+
+def _files(spark, tables_dir):
+    return _t(spark, tables_dir, "statement_files")
+
+
+def statement_envelopes(spark, tables_dir):
+    return statements.envelope_counts(_files(spark, tables_dir))
+
+
+def statement_rows(spark, tables_dir):
+    return statements.statement_rows(_files(spark, tables_dir))
+
+
+def statement_totals(spark, tables_dir):
+    return statements.statement_totals(statements.statement_rows(_files(spark, tables_dir)))
+
+
+def standardized_statement_rows(spark, tables_dir):
+    return statements.statement_rows(_files(spark, tables_dir), standardize=True)
+
+
+def statement_roll_forward_check(spark, tables_dir):
+    return statements.statement_roll_forward_check(statements.statement_rows(_files(spark, tables_dir)))
+
+
+def statement_file_audit(spark, tables_dir):
+    return statements.statement_file_audit(_files(spark, tables_dir))
+
+
+def statement_summary_load(spark, tables_dir):
+    out = run_dir(spark, "statement_summary_load")
+    return materialize(statements.statement_summary(_files(spark, tables_dir)), f"{out}/statement_summary")
+
+
+def statement_summary_tie_out(spark, tables_dir):
+    files = _files(spark, tables_dir)
+    return statements.statement_summary_tie_out(statements.statement_summary(files), files,
+                                                _t(spark, tables_dir, "books"), _summary(spark, tables_dir))
+
+
+def statement_workbooks(spark, tables_dir):
+    return exports.export_statement_workbooks(spark, _files(spark, tables_dir), run_dir(spark, "statement_workbooks"))
+
+
+def book_workbooks(spark, tables_dir):
+    return exports.export_book_workbooks(spark, _summary(spark, tables_dir), run_dir(spark, "book_workbooks"))
+
+
+# Loads and multi-report runs.
+
+def ledger_load(spark, tables_dir):
+    return plan_ledger_load.load_ledger(spark, _t(spark, tables_dir, "journal_lines"),
+                                        _t(spark, tables_dir, "ledger_accounts"), run_dir(spark, "ledger_load"))
+
+
+def report_pack(spark, tables_dir):
+    return plan_report_pack.run_report_pack(spark, _lines(spark, tables_dir), _summary(spark, tables_dir),
+                                            _t(spark, tables_dir, "ledger_accounts"), run_dir(spark, "report_pack"))
+
+
+def ledger_from_drivers(spark, tables_dir):
+    t = read_tables(spark, tables_dir, "period_drivers", "posting_rules", "ledger_accounts", "books")
+    built = drivers_run.build_books(spark, t["period_drivers"], t["posting_rules"], t["ledger_accounts"],
+                                    t["books"], run_dir(spark, "ledger_from_drivers"))
+    return built["transactions"]
+
+
+def drivers_report_run(spark, tables_dir):
+    t = read_tables(spark, tables_dir, "period_drivers", "posting_rules", "ledger_accounts", "books")
+    return drivers_run.drivers_report_run(spark, t["period_drivers"], t["posting_rules"], t["ledger_accounts"],
+                                          t["books"], run_dir(spark, "drivers_report_run"))
