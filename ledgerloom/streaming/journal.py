@@ -82,65 +82,63 @@ def ingested_ledger(spark: SparkSession, ledger_path: str) -> DataFrame:
 
 # Versioned monthly totals -------------------------------------------------
 
-_VERSION_INPUT = ["txn_id", "revision", "book_id", "period", "debit_c", "credit_c", "posted_us", "on_time"]
-_DELTA_SCHEMA = ("kind string, txn_id long, revision int, book_id long, period string, "
-                 "d_lines long, d_debit long, d_credit long, posted_us long")
-_VERSION_STATE = "revision int, book_id long, period string, debit long, credit long, late string"
-
-
-def _track_versions(key, pdfs, state):
-    """Per line id: emit deltas when a higher on-time revision arrives, and late rows once."""
-    txn_id = int(key[0])
-    if state.exists:
-        rev, book, period, deb, cred, late = state.get
-    else:
-        rev, book, period, deb, cred, late = -1, None, None, 0, 0, ""
-    late_seen = set(late.split(",")) if late else set()
-    out, best, seen = [], None, {}
-    for pdf in pdfs:
-        for r in pdf.itertuples(index=False):
-            k = (int(r.book_id), r.period)
-            seen[k] = max(seen.get(k, 0), int(r.posted_us))
-            if not r.on_time:
-                tag = str(int(r.revision))
-                if tag not in late_seen:
-                    late_seen.add(tag)
-                    out.append(("late", txn_id, int(r.revision), k[0], k[1], 0, 0, 0, int(r.posted_us)))
-            elif best is None or r.revision > best.revision:
-                best = r
-    for (b, p), us in seen.items():
-        out.append(("seen", txn_id, None, b, p, 0, 0, 0, us))
-    if best is not None and int(best.revision) > rev:
-        if rev >= 0:
-            out.append(("delta", txn_id, rev, book, period, -1, -deb, -cred, None))
-        rev, book, period = int(best.revision), int(best.book_id), best.period
-        deb = 0 if pd.isna(best.debit_c) else int(best.debit_c)
-        cred = 0 if pd.isna(best.credit_c) else int(best.credit_c)
-        out.append(("delta", txn_id, rev, book, period, 1, deb, cred, None))
-    state.update((rev, book, period, deb, cred, ",".join(sorted(late_seen))))
-    yield pd.DataFrame(out, columns=["kind", "txn_id", "revision", "book_id", "period", "d_lines", "d_debit",
-                                     "d_credit", "posted_us"])
-
-
-def version_deltas(lines: DataFrame, grace_days: int | None = None) -> DataFrame:
-    """Stream of version deltas, late rows and seen (book, period) keys.
-
-    With ``grace_days``, a row is on time when posted before the end of the
-    day ``period_end + grace_days``; only on-time rows change the totals, and
-    later rows come out once each as ``late``.
+def line_versions(lines: DataFrame, grace_days: int | None = None) -> DataFrame:
+    """Streaming aggregation: per txn_id, the set of versions delivered so far.
+
+    Each version carries the micro-batch timestamp it arrived in
+    (``current_timestamp()`` is fixed per micro-batch and restored on replay),
+    so a batch can tell what it brought from what was there before.  State is
+    one small set per line id, kept by Spark's state store.  With
+    ``grace_days``, a version is on time when posted before the end of the
+    day ``period_end + grace_days``.
     """
     period = period_of("month", "year")
     if grace_days is None:
         on_time = F.lit(True)
     else:
-        close = F.date_add(F.last_day(period), grace_days + 1).cast("timestamp_ntz")
-        on_time = F.col("posted_at") < close
-    prepared = lines.select(
-        "txn_id", "revision", "book_id", period.cast("string").alias("period"),
-        _cents("debit").alias("debit_c"), _cents("credit").alias("credit_c"),
-        _micros("posted_at").alias("posted_us"), on_time.alias("on_time"))
-    return prepared.select(*_VERSION_INPUT).groupBy("txn_id").applyInPandasWithState(
-        _track_versions, _DELTA_SCHEMA, _VERSION_STATE, "append", GroupStateTimeout.NoTimeout)
+        on_time = F.col("posted_at") < F.date_add(F.last_day(period), grace_days + 1).cast("timestamp_ntz")
+    v = F.struct(
+        F.col("revision").alias("revision"), on_time.alias("on_time"), F.col("book_id").alias("book_id"),
+        period.alias("period"), F.coalesce(_cents("debit"), F.lit(0)).alias("debit_c"),
+        F.coalesce(_cents("credit"), F.lit(0)).alias("credit_c"),
+        F.current_timestamp().alias("arrived"), _micros("posted_at").alias("posted_us"))
+    return lines.select("txn_id", v.alias("v")).groupBy("txn_id").agg(F.collect_set("v").alias("versions"))
+
+
+def version_changes(updated: DataFrame) -> dict[str, DataFrame]:
+    """From one micro-batch of updated version sets: deltas, late rows and seen keys.
+
+    The current version is the on-time version with the highest revision;
+    when this batch raised it, the old one is retracted and the new one
+    added.  A lower revision or a copy changes nothing.
+    """
+    this_ts = F.array_max(F.transform("versions", lambda x: x["arrived"]))
+    u = updated.select("txn_id", "versions", this_ts.alias("_ts"))
+    on = F.filter("versions", lambda x: x["on_time"])
+    cur = F.array_max(on)
+    prev = F.array_max(F.filter(on, lambda x: x["arrived"] < F.col("_ts")))
+    u = u.select("txn_id", "versions", "_ts", cur.alias("cur"), prev.alias("prev"))
+    raised = F.col("cur").isNotNull() & (F.col("prev").isNull() | (F.col("cur.revision") > F.col("prev.revision")))
+
+    def side(ver: str, sign: int):
+        return F.struct(F.col(f"{ver}.book_id").alias("book_id"), F.col(f"{ver}.period").alias("period"),
+                        F.lit(sign).cast("long").alias("d_lines"),
+                        (F.col(f"{ver}.debit_c") * sign).alias("d_debit"),
+                        (F.col(f"{ver}.credit_c") * sign).alias("d_credit"))
+
+    moves = u.filter(raised).select(F.explode(F.array(side("cur", 1), side("prev", -1))).alias("d")).filter(
+        F.col("d.book_id").isNotNull()).select("d.*")
+    arrived = u.select("txn_id", F.explode(F.filter("versions", lambda x: x["arrived"] == F.col("_ts"))).alias("a"))
+    seen = arrived.select(F.col("a.book_id").alias("book_id"), F.col("a.period").alias("period"),
+                          F.lit(0).cast("long").alias("d_lines"), F.lit(0).cast("long").alias("d_debit"),
+                          F.lit(0).cast("long").alias("d_credit"))
+    deltas = moves.unionByName(seen).groupBy("book_id", "period").agg(
+        F.sum("d_lines").alias("d_lines"), F.sum("d_debit").alias("d_debit"), F.sum("d_credit").alias("d_credit"))
+    late = arrived.filter(~F.col("a.on_time")).select(
+        "txn_id", F.col("a.revision").alias("revision"), F.col("a.book_id").alias("book_id"),
+        F.col("a.period").alias("period"))
+    mark = arrived.agg(F.max("a.posted_us").alias("posted_us"))
+    return {"deltas": deltas, "late": late, "mark": mark}
 
 
 def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
@@ -155,21 +153,21 @@ def stream_period_totals(lines: DataFrame, out_dir: str, checkpoint: str, grace_
     seen: rows arrive in posting order, so nothing on time can follow.
     """
 
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        _write_batch(batch.filter(F.col("kind") != "late"), f"{out_dir}/deltas", batch_id)
-        _write_batch(batch.filter(F.col("kind") == "late"), f"{out_dir}/late", batch_id)
+    def on_batch(updated: DataFrame, batch_id: int) -> None:
+        updated.persist()
+        parts = version_changes(updated)
+        _write_batch(parts["deltas"], f"{out_dir}/deltas", batch_id)
+        _write_batch(parts["late"], f"{out_dir}/late", batch_id)
         if grace_days is not None:
-            _close_periods(batch, batch_id, out_dir, grace_days)
-        batch.unpersist()
+            _write_batch(parts["mark"], f"{out_dir}/marks", batch_id)
+            _close_periods(updated.sparkSession, batch_id, out_dir, grace_days)
+        updated.unpersist()
 
-    _drain(version_deltas(lines, grace_days).writeStream.foreachBatch(on_batch), checkpoint)
+    _drain(line_versions(lines, grace_days).writeStream.outputMode("update").foreachBatch(on_batch), checkpoint)
 
 
-def _close_periods(batch: DataFrame, batch_id: int, out_dir: str, grace_days: int) -> None:
+def _close_periods(spark: SparkSession, batch_id: int, out_dir: str, grace_days: int) -> None:
     """Append the months whose grace period ended between the previous batch and this one."""
-    spark = batch.sparkSession
-    _write_batch(batch.agg(F.max("posted_us").alias("posted_us")), f"{out_dir}/marks", batch_id)
     marks = spark.read.parquet(f"{out_dir}/marks")
     lo, hi = marks.agg(
         F.max(F.when(F.col("batch") < batch_id, F.col("posted_us"))),
@@ -184,7 +182,7 @@ def _close_periods(batch: DataFrame, batch_id: int, out_dir: str, grace_days: in
 
 def _totals_from(spark: SparkSession, out_dir: str) -> DataFrame:
     d = spark.read.parquet(f"{out_dir}/deltas")
-    g = d.groupBy("book_id", F.col("period").cast("date").alias("period")).agg(
+    g = d.groupBy("book_id", "period").agg(
         F.sum("d_lines").alias("n_lines"), F.sum("d_debit").alias("_d"), F.sum("d_credit").alias("_c"))
     return g.select("book_id", "period", F.col("n_lines").cast("long"),
                     _money_from_cents(F.col("_d")).alias("total_debit"),
@@ -205,8 +203,7 @@ def streamed_running_balances(spark: SparkSession, out_dir: str, books: DataFram
 def streamed_closed_totals(spark: SparkSession, out_dir: str) -> DataFrame:
     """Per book and month with any row: on-time totals and the number of late rows."""
     totals = _totals_from(spark, out_dir)
-    late = (spark.read.parquet(f"{out_dir}/late").select("book_id", F.col("period").cast("date").alias("period"),
-                                                         "txn_id", "revision")
+    late = (spark.read.parquet(f"{out_dir}/late").select("book_id", "period", "txn_id", "revision")
             .distinct().groupBy("book_id", "period").agg(F.count(F.lit(1)).alias("n_late_rows")))
     j = totals.join(late, ["book_id", "period"], "full_outer")
     zero = F.lit(0).cast(MONEY_TYPE)
