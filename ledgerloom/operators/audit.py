@@ -176,20 +176,16 @@ def conform_journal(journal: DataFrame) -> DataFrame:
     """Stored rows in the declared types, numbered per book in arrival order.
 
     line_no orders a book's rows by (posted_at, txn_id, revision).  Numbering a
-    whole book in one window would put a large book in one task, so the rank
-    is computed with ``rank_within`` over a single ordered key, and exact
-    copies (equal keys) take consecutive numbers after it.
+    whole book in one window would put a large book in one task, so rows are
+    ranked by posting time with ``rank_within`` (spread over many tasks), and
+    rows sharing a posting time (copies of one delivery) are numbered after
+    that rank by txn_id and revision.
     """
     from ledgerloom.operators.ranking import rank_within
 
     micros = F.expr("timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', posted_at)")
-    # One decimal that orders like (posted_at, txn_id, revision); txn_id must
-    # lie in [0, 1e19) and revision in [0, 1000).
-    key = (micros.cast("decimal(38,0)") * F.lit("10000000000000000000000").cast("decimal(38,0)")
-           + F.col("txn_id").cast("decimal(38,0)") * F.lit(1000) + F.col("revision")).cast("decimal(38,0)")
-    keyed = journal.withColumn("_order", key)
-    ranked = rank_within(keyed, [BY], "_order", descending=False, rank_col="_rank")
-    copies = Window.partitionBy(BY, "_order").orderBy("_order")
-    numbered = ranked.withColumn("line_no", (F.col("_rank") + F.row_number().over(copies) - 1).cast("bigint"))
+    ranked = rank_within(journal.withColumn("_us", micros), [BY], "_us", descending=False, rank_col="_rank")
+    same_time = Window.partitionBy(BY, "_us").orderBy("txn_id", "revision")
+    numbered = ranked.withColumn("line_no", (F.col("_rank") + F.row_number().over(same_time) - 1).cast("bigint"))
     return numbered.select(BY, "line_no", "txn_id", "revision", "txn_date", "month", "year", "account_code",
                            "account_name", "txn_type", "debit", "credit", "voucher_type", "posted_at")

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 
 def rank_within(df: DataFrame, group: list[str], value: str, descending: bool = True,
-                rank_col: str = "rank", ranges: int = 256) -> DataFrame:
+                rank_col: str = "rank", ranges: int = 64) -> DataFrame:
     """Add ``rank_col``: 1 + the rows of the same group with a better value."""
     n = "_n"
     counts = df.groupBy(*group, value).agg(F.count(F.lit(1)).alias(n)).filter(F.col(value).isNotNull())
