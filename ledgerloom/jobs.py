@@ -12,7 +12,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerloom.operators import audit, ledger_reports as lr, posting, sampling, statements, summary_reports as sr
+from ledgerloom.operators import audit, ledger_reports as lr, planning, posting, sampling, statements
+from ledgerloom.operators import summary_reports as sr
 from ledgerloom.operators.current import current_lines, latest_drivers
 from ledgerloom.plans import drivers_run, exports
 from ledgerloom.plans import ledger_load as plan_ledger_load
@@ -230,6 +231,11 @@ def posted_journal(spark, tables_dir):
     return posting.post_journal(_t(spark, tables_dir, "period_drivers"), _t(spark, tables_dir, "posting_rules"))
 
 
+def budget_vs_actual(spark, tables_dir):
+    return planning.budget_vs_actual(_t(spark, tables_dir, "period_drivers"), _t(spark, tables_dir, "posting_rules"),
+                                     _lines(spark, tables_dir))
+
+
 # Sketches and sampling.
 
 def approx_distinct_vouchers(spark, tables_dir):
