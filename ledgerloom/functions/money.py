@@ -93,3 +93,9 @@ def mean(total: Column, count: Column, places: int = 2) -> Column:
     num = total.cast("decimal(26,2)")
     den = count.cast("decimal(20,0)")
     return F.round(F.try_divide(num, den), places).cast(f"decimal(18,{places})")
+
+
+def standardize_date(text: Column, patterns: list[str]) -> Column:
+    """The first of the caller's date patterns that parses the stripped text; null when none does."""
+    s = strip(text)
+    return F.coalesce(*[F.try_to_timestamp(s, F.lit(p)).cast("date") for p in patterns])

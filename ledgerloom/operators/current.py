@@ -44,3 +44,21 @@ def with_period(df: DataFrame) -> DataFrame:
 def latest_drivers(drivers: DataFrame) -> DataFrame:
     """Per (book_id, period) the row with the latest loaded_at; copies count once."""
     return latest_per_key(drivers, ["book_id", "period"], [F.desc("loaded_at")])
+
+
+def conform_table(df: DataFrame, schema, zero_filled: tuple[str, ...] = ("debit", "credit")) -> DataFrame:
+    """Cast rows to a declared schema, in its column order.
+
+    Columns the input lacks become null, except ``zero_filled`` ones, which
+    become 0 (an explicit null in the input stays null).  Extra input columns
+    are dropped.
+    """
+    cols = []
+    for field in schema.fields:
+        if field.name in df.columns:
+            cols.append(F.col(field.name).cast(field.dataType).alias(field.name))
+        elif field.name in zero_filled:
+            cols.append(F.lit(0).cast(field.dataType).alias(field.name))
+        else:
+            cols.append(F.lit(None).cast(field.dataType).alias(field.name))
+    return df.select(*cols)

@@ -102,11 +102,9 @@ def rank_periods(summary: DataFrame, labels=("High Performance", "Average", "Nee
         F.rank().over(by_rev).cast("int").alias("revenue_rank"),
         tier.cast("int").alias("performance_tier"),
     )
-    return out.withColumn("performance_label", label_of(F.col("performance_tier"), labels))
-
-
-def label_of(tier, labels):
-    return F.when(tier == 1, labels[0]).when(tier == 2, labels[1]).when(tier == 3, labels[2])
+    tier_col = F.col("performance_tier")
+    label = F.when(tier_col == 1, labels[0]).when(tier_col == 2, labels[1]).when(tier_col == 3, labels[2])
+    return out.withColumn("performance_label", label)
 
 
 def _sums(prefix: str = ""):

@@ -8,7 +8,6 @@ depend on the order in which partitions are combined, which sums of doubles do.
 
 from pyspark.sql.types import (
     BinaryType,
-    BooleanType,
     DateType,
     DecimalType,
     IntegerType,
@@ -131,5 +130,3 @@ STATEMENT_ROW = _schema(
     ("credit_amount", MONEY),
     ("closing_balance", MONEY),
 )
-
-FLAG = BooleanType()

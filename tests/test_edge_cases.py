@@ -162,3 +162,24 @@ def test_quarters_add_up_to_years(spark):
     quarters = [r for r in rows if r.quarter != "ALL"]
     assert sum(r.revenue for r in quarters) == year.revenue == D("8.80")
     assert sum(r.months_included for r in quarters) == year.months_included == 4
+
+
+def test_standardize_date_tries_patterns_in_order(spark):
+    from ledgerloom.functions.money import standardize_date
+
+    df = spark.createDataFrame([(" 2024-02-29 ",), ("29/02/2024",), ("Feb 29, 2024",), ("nonsense",), (None,)],
+                               "t string")
+    got = [r[0] for r in df.select(standardize_date(F.col("t"), ["yyyy-MM-dd", "dd/MM/yyyy", "MMM d, yyyy"]))
+           .collect()]
+    assert got == [dt.date(2024, 2, 29)] * 3 + [None, None]
+
+
+def test_conform_table_fills_omitted_amounts_but_keeps_explicit_nulls(spark):
+    from ledgerloom.operators.current import conform_table
+
+    df = spark.createDataFrame([(1, "5.00", None)], "txn_id int, debit string, extra string")
+    [r] = conform_table(df, JOURNAL_LINES).collect()
+    assert (r.txn_id, r.debit, r.credit, r.month) == (1, D("5.00"), D("0.00"), None)
+    df2 = spark.createDataFrame([(1, None, None)], "txn_id int, debit string, credit string")
+    [r2] = conform_table(df2, JOURNAL_LINES).collect()
+    assert r2.debit is None and r2.credit is None
