@@ -52,3 +52,29 @@ def quarter_label(month: Column | str = "month") -> Column:
     m = F.col(month) if isinstance(month, str) else month
     n = month_number(m)
     return F.when(n.isNotNull(), F.concat(F.lit("Q"), F.ceil(n / F.lit(3)).cast("int")))
+
+
+def ntz_micros(ts: Column | str) -> Column:
+    """Microseconds since 1970-01-01 00:00 of a timestamp without time zone.
+
+    Pure calendar arithmetic, so the result does not depend on the session
+    time zone (casting to a zoned timestamp would shift values across
+    daylight-saving changes).
+    """
+    t = F.col(ts) if isinstance(ts, str) else ts
+    days = F.datediff(F.to_date(t), F.lit("1970-01-01").cast("date")).cast("long")
+    seconds = (F.hour(t) * 3600 + F.minute(t) * 60).cast("long")
+    fraction = (F.extract(F.lit("SECOND"), t) * 1_000_000).cast("long")
+    return days * 86_400_000_000 + seconds * 1_000_000 + fraction
+
+
+def micros_to_ntz(us: Column | str) -> Column:
+    """Inverse of ntz_micros."""
+    u = F.col(us) if isinstance(us, str) else us
+    day_us = F.lit(86_400_000_000)
+    days = F.floor(u / day_us).cast("int")
+    rest = u - days.cast("long") * day_us
+    d = F.date_add(F.lit("1970-01-01").cast("date"), days)
+    secs = ((rest % 60_000_000).cast("decimal(20,0)") / F.lit(1_000_000)).cast("decimal(16,6)")
+    return F.make_timestamp_ntz(F.year(d), F.month(d), F.dayofmonth(d), (rest / 3_600_000_000).cast("int"),
+                                ((rest / 60_000_000) % 60).cast("int"), secs)

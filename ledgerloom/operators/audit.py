@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.money import MONEY_TYPE, money, strip, zero_if_null
-from ledgerloom.functions.periods import period_of
+from ledgerloom.functions.periods import ntz_micros, period_of
 
 BY = "book_id"
 
@@ -183,8 +183,7 @@ def conform_journal(journal: DataFrame) -> DataFrame:
     """
     from ledgerloom.operators.ranking import rank_within
 
-    micros = F.expr("timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', posted_at)")
-    ranked = rank_within(journal.withColumn("_us", micros), [BY], "_us", descending=False, rank_col="_rank")
+    ranked = rank_within(journal.withColumn("_us", ntz_micros("posted_at")), [BY], "_us", descending=False, rank_col="_rank")
     same_time = Window.partitionBy(BY, "_us").orderBy("txn_id", "revision")
     numbered = ranked.withColumn("line_no", (F.col("_rank") + F.row_number().over(same_time) - 1).cast("bigint"))
     return numbered.select(BY, "line_no", "txn_id", "revision", "txn_date", "month", "year", "account_code",

@@ -10,6 +10,7 @@ written beside them.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StringType, StructField, StructType
@@ -53,7 +54,8 @@ def chosen_reports(names: list[str] | None) -> list[str]:
 
 
 def run_report_pack(spark: SparkSession, current: DataFrame, summary: DataFrame, chart: DataFrame,
-                    out_dir: str, names: list[str] | None = None, fmt: str = "parquet") -> DataFrame:
+                    out_dir: str, names: list[str] | None = None, fmt: str = "parquet",
+                    parallelism: int = 4) -> DataFrame:
     """Write each chosen report under ``out_dir/<report>`` and return the manifest.
 
     ``current`` must already be the current ledger (one row per line).  The
@@ -61,11 +63,16 @@ def run_report_pack(spark: SparkSession, current: DataFrame, summary: DataFrame,
     """
     chosen = chosen_reports(names)
     lines = materialize(current, f"{out_dir}/_current_lines")
-    counts = []
-    for name in chosen:
+
+    def publish(name: str) -> tuple[str, int]:
         path = f"{out_dir}/{name}"
         write_table(REPORTS[name](lines, summary, chart), path, fmt=fmt)
-        counts.append((name, read_back(spark, path, fmt=fmt).count()))
+        return name, read_back(spark, path, fmt=fmt).count()
+
+    # Reports are independent Spark jobs; submitting several at once keeps the
+    # cluster busy while small reports finish.
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        counts = list(pool.map(publish, chosen))
     manifest = spark.createDataFrame(counts, MANIFEST_SCHEMA)
     write_table(manifest, f"{out_dir}/_manifest")
     return read_back(spark, f"{out_dir}/_manifest", schema=MANIFEST_SCHEMA)

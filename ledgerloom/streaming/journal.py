@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from ledgerloom.functions.money import MONEY_TYPE
-from ledgerloom.functions.periods import period_of
+from ledgerloom.functions.periods import micros_to_ntz, ntz_micros, period_of
 from ledgerloom.operators.ledger_reports import roll_forward
 from ledgerloom.plans.upsert import merge_batch, read_ledger
 from ledgerloom.schemas import JOURNAL_LINES
@@ -35,8 +35,6 @@ from ledgerloom.schemas import JOURNAL_LINES
 # Functions of this module run in Python workers; ship them by value.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
-
 
 def journal_stream(spark: SparkSession, drop_dir: str, files_per_batch: int = 1) -> DataFrame:
     """Journal lines arriving as Parquet files in ``drop_dir``, oldest file first."""
@@ -61,11 +59,11 @@ def _money_from_cents(col):
 
 
 def _micros(col: str):
-    return F.expr(f"timestampdiff(MICROSECOND, {_EPOCH}, {col})")
+    return ntz_micros(col)
 
 
 def _from_micros(col: str):
-    return F.expr(f"timestampadd(MICROSECOND, {col}, {_EPOCH})")
+    return micros_to_ntz(col)
 
 
 # Ingest -------------------------------------------------------------------
@@ -172,8 +170,7 @@ def _close_periods(spark: SparkSession, batch_id: int, out_dir: str, grace_days:
     lo, hi = marks.agg(
         F.max(F.when(F.col("batch") < batch_id, F.col("posted_us"))),
         F.max(F.when(F.col("batch") <= batch_id, F.col("posted_us")))).first()
-    close_us = F.expr(f"timestampdiff(MICROSECOND, {_EPOCH}, "
-                      f"CAST(date_add(last_day(period), {grace_days + 1}) AS TIMESTAMP_NTZ))")
+    close_us = ntz_micros(F.date_add(F.last_day("period"), grace_days + 1).cast("timestamp_ntz"))
     newly = _totals_from(spark, out_dir).filter(close_us <= F.lit(hi))
     if lo is not None:
         newly = newly.filter(close_us > F.lit(lo))

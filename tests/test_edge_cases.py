@@ -183,3 +183,21 @@ def test_conform_table_fills_omitted_amounts_but_keeps_explicit_nulls(spark):
     df2 = spark.createDataFrame([(1, None, None)], "txn_id int, debit string, credit string")
     [r2] = conform_table(df2, JOURNAL_LINES).collect()
     assert r2.debit is None and r2.credit is None
+
+
+def test_timestamp_micros_ignore_the_session_time_zone(spark):
+    from ledgerloom.functions.periods import micros_to_ntz, ntz_micros
+
+    values = [dt.datetime(2024, 3, 10, 2, 30, 0, 123456), dt.datetime(2024, 3, 10, 3, 30),
+              dt.datetime(2024, 11, 3, 1, 30, 0, 1), dt.datetime(1969, 12, 31, 23, 59, 59, 999999),
+              dt.datetime(2025, 1, 1)]
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        df = spark.createDataFrame([(v,) for v in values], "t timestamp_ntz")
+        got = df.select(ntz_micros("t").alias("us")).select("us", micros_to_ntz("us").alias("back")).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    epoch = dt.datetime(1970, 1, 1)
+    assert [r.us for r in got] == [(v - epoch) // dt.timedelta(microseconds=1) for v in values]
+    assert [r.back for r in got] == values
