@@ -47,7 +47,10 @@ def load_ledger(spark: SparkSession, journal: DataFrame, accounts: DataFrame, ou
                 mode: str = "overwrite", view: str | None = "ledger") -> DataFrame:
     """Write ``out_dir/ledger`` (by year) and ``out_dir/quarantine``; return the ledger read back."""
     ledger, quarantine = split_ledger(journal, accounts)
-    write_table(ledger.repartition("year", "book_id"), f"{out_dir}/ledger", mode=mode, partition_by=("year",),
+    # Range partitioning on (year, book, period, line) spreads a large book's
+    # year over many tasks and keeps each file's rows clustered for pruning.
+    clustered = ledger.repartitionByRange("year", "book_id", "period", "txn_id")
+    write_table(clustered, f"{out_dir}/ledger", mode=mode, partition_by=("year",),
                 sort_within=("book_id", "period", "account_code"))
     write_table(quarantine, f"{out_dir}/quarantine", mode=mode)
     loaded = read_back(spark, f"{out_dir}/ledger").select(*LEDGER_COLUMNS)

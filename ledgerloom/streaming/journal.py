@@ -20,6 +20,7 @@ import sys
 from decimal import Decimal
 from fractions import Fraction
 
+import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
@@ -216,62 +217,94 @@ def streamed_closed_totals(spark: SparkSession, out_dir: str) -> DataFrame:
 _ALERT_INPUT = ["book_id", "account_name", "txn_type", "txn_id", "revision", "posted_us", "debit_c", "credit_c"]
 _ALERT_SCHEMA = ("txn_id long, revision int, book_id long, posted_us long, debit_c long, credit_c long, "
                  "base_debit_c long, base_credit_c long, alert string")
-_ALERT_STATE = "d_sum long, d_n long, c_sum long, c_n long, last_us long, last_keys string"
-
-
-def _rounded_mean(total: int, n: int):
-    return None if n == 0 else (2 * total + n) // (2 * n)
+_ALERT_COLUMNS = [c.split()[0] for c in _ALERT_SCHEMA.split(", ")]
+# Per book: for each (account name, side) the running sums and counts of
+# positive debits and credits in cents, the last posting time seen and the
+# row keys at that time (to drop copies that straddle micro-batches).
+_ALERT_STATE = "groups string"
 
 
 def _alert_rows(factor: Fraction):
     num, den = factor.numerator, factor.denominator
 
     def track(key, pdfs, state):
-        d_sum, d_n, c_sum, c_n, last_us, last_keys = state.get if state.exists else (0, 0, 0, 0, -1, "")
+        import json
+
+        groups = json.loads(state.get[0]) if state.exists else {}
         rows = pd.concat(list(pdfs), ignore_index=True).drop_duplicates(["txn_id", "revision"])
-        # A copy of a row seen in an earlier batch carries the same posting time.
-        old = set(last_keys.split(",")) if last_keys else set()
-        keys = rows["txn_id"].astype("int64").astype(str) + ":" + rows["revision"].astype("int64").astype(str)
-        rows = rows[~((rows["posted_us"] == last_us) & keys.isin(old))].sort_values("posted_us", kind="stable")
+        rows["_g"] = rows["account_name"] + "\x1f" + rows["txn_type"]
+        rows["_k"] = rows["txn_id"].astype("int64").astype(str) + ":" + rows["revision"].astype("int64").astype(str)
+        prior = pd.DataFrame.from_dict(groups, orient="index",
+                                       columns=["ds0", "dn0", "cs0", "cn0", "last_us", "last_keys"])
+        if prior.empty:
+            prior = pd.DataFrame(columns=["ds0", "dn0", "cs0", "cn0", "last_us", "last_keys"])
+        rows = rows.join(prior, on="_g")
+        for c in ("ds0", "dn0", "cs0", "cn0"):
+            rows[c] = rows[c].fillna(0).astype("int64")
+        # Only rows at a group's last posting time can be such copies.
+        copy = np.zeros(len(rows), dtype=bool)
+        for i in np.flatnonzero((rows["posted_us"] == rows["last_us"]).to_numpy()):
+            copy[i] = rows["_k"].iat[i] in rows["last_keys"].iat[i]
+        rows = rows[~copy].sort_values(["_g", "posted_us"], kind="stable").reset_index(drop=True)
         if rows.empty:
-            yield pd.DataFrame(columns=[c.split()[0] for c in _ALERT_SCHEMA.split(", ")])
+            yield pd.DataFrame(columns=_ALERT_COLUMNS)
             return
-        pos_d = rows["debit_c"].where(rows["debit_c"] > 0)
-        pos_c = rows["credit_c"].where(rows["credit_c"] > 0)
-        per_ts = pd.DataFrame({"us": rows["posted_us"], "ds": pos_d.fillna(0), "dn": pos_d.notna().astype(int),
-                               "cs": pos_c.fillna(0), "cn": pos_c.notna().astype(int)}).groupby("us").sum().cumsum()
-        base = per_ts.loc[rows["posted_us"]].reset_index(drop=True)
-        out = []
-        for i, r in enumerate(rows.itertuples(index=False)):
-            ds, dn = d_sum + int(base.at[i, "ds"]), d_n + int(base.at[i, "dn"])
-            cs, cn = c_sum + int(base.at[i, "cs"]), c_n + int(base.at[i, "cn"])
-            deb = None if pd.isna(r.debit_c) else int(r.debit_c)
-            cred = None if pd.isna(r.credit_c) else int(r.credit_c)
-            high_d = deb is not None and dn > 0 and deb * dn * den > num * ds
-            high_c = cred is not None and cn > 0 and cred * cn * den > num * cs
-            if high_d or high_c:
-                out.append((int(r.txn_id), int(r.revision), int(key[0]), int(r.posted_us), deb, cred,
-                            _rounded_mean(ds, dn), _rounded_mean(cs, cn),
-                            "HIGH DEBIT ANOMALY" if high_d else "HIGH CREDIT ANOMALY"))
-        last = per_ts.iloc[-1]
-        new_last = int(rows["posted_us"].iloc[-1])
-        tied = rows["posted_us"] == new_last
-        tied_keys = set(rows.loc[tied, "txn_id"].astype("int64").astype(str) + ":"
-                        + rows.loc[tied, "revision"].astype("int64").astype(str))
-        new_keys = (old if new_last == last_us else set()) | tied_keys
-        state.update((d_sum + int(last["ds"]), d_n + int(last["dn"]), c_sum + int(last["cs"]),
-                      c_n + int(last["cn"]), new_last, ",".join(sorted(new_keys))))
-        yield pd.DataFrame(out, columns=[c.split()[0] for c in _ALERT_SCHEMA.split(", ")])
+        deb = rows["debit_c"].to_numpy(dtype="float64")
+        cred = rows["credit_c"].to_numpy(dtype="float64")
+        pos_d, pos_c = np.nan_to_num(deb) > 0, np.nan_to_num(cred) > 0
+        rows["_ds"] = np.where(pos_d, np.nan_to_num(deb), 0).astype("int64")
+        rows["_dn"] = pos_d.astype("int64")
+        rows["_cs"] = np.where(pos_c, np.nan_to_num(cred), 0).astype("int64")
+        rows["_cn"] = pos_c.astype("int64")
+        run = rows.groupby("_g", sort=False)[["_ds", "_dn", "_cs", "_cn"]].cumsum()
+        run[["_g", "posted_us"]] = rows[["_g", "posted_us"]]
+        # Rows sharing a posting time share the running sums up to the last of them.
+        run = run.groupby(["_g", "posted_us"], sort=False)[["_ds", "_dn", "_cs", "_cn"]].transform("last")
+        ds = (rows["ds0"] + run["_ds"]).to_numpy()
+        dn = (rows["dn0"] + run["_dn"]).to_numpy()
+        cs = (rows["cs0"] + run["_cs"]).to_numpy()
+        cn = (rows["cn0"] + run["_cn"]).to_numpy()
+        deb_i, cred_i = np.nan_to_num(deb).astype("int64"), np.nan_to_num(cred).astype("int64")
+        high_d = ~np.isnan(deb) & (dn > 0) & (deb_i * dn * den > num * ds)
+        high_c = ~np.isnan(cred) & (cn > 0) & (cred_i * cn * den > num * cs)
+        hit = high_d | high_c
+        base_d = np.where(dn > 0, (2 * ds + dn) // np.maximum(2 * dn, 1), -1)[hit]
+        base_c = np.where(cn > 0, (2 * cs + cn) // np.maximum(2 * cn, 1), -1)[hit]
+        out = pd.DataFrame({
+            "txn_id": rows["txn_id"].to_numpy()[hit], "revision": rows["revision"].to_numpy()[hit],
+            "book_id": np.full(int(hit.sum()), int(key[0]), dtype="int64"),
+            "posted_us": rows["posted_us"].to_numpy()[hit],
+            "debit_c": pd.array(deb[hit], dtype="Int64"), "credit_c": pd.array(cred[hit], dtype="Int64"),
+            "base_debit_c": pd.array(np.where(base_d < 0, None, base_d), dtype="Int64"),
+            "base_credit_c": pd.array(np.where(base_c < 0, None, base_c), dtype="Int64"),
+            "alert": np.where(high_d[hit], "HIGH DEBIT ANOMALY", "HIGH CREDIT ANOMALY"),
+        })
+        rows["_ds_t"], rows["_dn_t"], rows["_cs_t"], rows["_cn_t"] = ds, dn, cs, cn
+        for g, part in rows.groupby("_g", sort=False):
+            last = part.iloc[-1]
+            new_last = int(last["posted_us"])
+            tied = set(part.loc[part["posted_us"] == new_last, "_k"])
+            old = groups.get(g)
+            if old is not None and old[4] == new_last:
+                tied |= set(old[5])
+            groups[g] = [int(last["_ds_t"]), int(last["_dn_t"]), int(last["_cs_t"]), int(last["_cn_t"]), new_last,
+                         sorted(tied)]
+        state.update((json.dumps(groups),))
+        yield out[_ALERT_COLUMNS]
 
     return track
 
 
 def anomaly_alert_stream(lines: DataFrame, factor=2) -> DataFrame:
-    """Alerts for rows above factor x the running mean of their (book, account name, side)."""
+    """Alerts for rows above factor x the running mean of their (book, account name, side).
+
+    State is keyed by book and holds one small record per account name and
+    side, so each micro-batch makes one vectorised Python call per book.
+    """
     prepared = lines.select("book_id", "account_name", "txn_type", "txn_id", "revision",
                             _micros("posted_at").alias("posted_us"), _cents("debit").alias("debit_c"),
                             _cents("credit").alias("credit_c"))
-    return prepared.select(*_ALERT_INPUT).groupBy("book_id", "account_name", "txn_type").applyInPandasWithState(
+    return prepared.select(*_ALERT_INPUT).groupBy("book_id").applyInPandasWithState(
         _alert_rows(Fraction(Decimal(str(factor)))), _ALERT_SCHEMA, _ALERT_STATE, "append",
         GroupStateTimeout.NoTimeout)
 
