@@ -13,16 +13,24 @@ from pyspark.sql import functions as F
 
 from ledgerloom.operators.statements import statement_rows
 from ledgerloom.schemas import STATEMENT_FILES
-from ledgerloom.sources.statements import parse_envelopes
+from ledgerloom.sources.statements import BINARY_FILE_SCHEMA, as_statement_files, parse_envelopes
 from ledgerloom.streaming.journal import _drain
 
 
 def statement_file_stream(spark: SparkSession, drop_dir: str, files_per_batch: int = 1) -> DataFrame:
-    """Statement files (statement_files layout, Parquet) arriving in ``drop_dir``."""
+    """Statement files already in the statement_files layout (Parquet) arriving in ``drop_dir``."""
     return (spark.readStream.schema(STATEMENT_FILES).option("maxFilesPerTrigger", files_per_batch)
             .parquet(drop_dir))
 
 
+def statement_xml_stream(spark: SparkSession, drop_dir: str, files_per_batch: int = 64,
+                         glob: str = "*.xml") -> DataFrame:
+    """Raw XML statement files landing anywhere under ``drop_dir``, in the statement_files layout."""
+    raw = (spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA).option("pathGlobFilter", glob)
+           .option("recursiveFileLookup", "true").option("maxFilesPerTrigger", files_per_batch).load(drop_dir))
+    return as_statement_files(raw, drop_dir)
+
+
 def ingest_statements(files: DataFrame, out_dir: str, checkpoint: str) -> None:
     """Append parsed rows to ``out_dir/rows`` and malformed files to ``out_dir/malformed``."""
 
