@@ -185,6 +185,13 @@ def summary_ledger_tie_out(spark, tables_dir):
     return audit.summary_ledger_tie_out(_summary(spark, tables_dir), lr.period_totals(_lines(spark, tables_dir)))
 
 
+def reconcile_balances(spark, tables_dir):
+    summary = _summary(spark, tables_dir)
+    check = sr.summary_roll_forward_check(summary, _t(spark, tables_dir, "books"))
+    tie = audit.summary_ledger_tie_out(summary, lr.period_totals(_lines(spark, tables_dir)))
+    return audit.reconcile_balances(check, tie)
+
+
 def unknown_account_lines(spark, tables_dir):
     return audit.unknown_account_lines(_lines(spark, tables_dir), _t(spark, tables_dir, "ledger_accounts"))
 

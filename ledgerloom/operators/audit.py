@@ -188,3 +188,19 @@ def conform_journal(journal: DataFrame) -> DataFrame:
     numbered = ranked.withColumn("line_no", (F.col("_rank") + F.row_number().over(same_time) - 1).cast("bigint"))
     return numbered.select(BY, "line_no", "txn_id", "revision", "txn_date", "month", "year", "account_code",
                            "account_name", "txn_type", "debit", "credit", "voucher_type", "posted_at")
+
+
+def reconcile_balances(roll_forward_check: DataFrame, tie_out: DataFrame, tolerance: float = 0.01) -> DataFrame:
+    """One reconciliation per stored book and month: balance roll-forward and ledger totals together.
+
+    Takes the outputs of ``summary_roll_forward_check`` and
+    ``summary_ledger_tie_out``.  A month is reconciled when its closing rolls
+    forward within the tolerance and its stored totals tie to the journal
+    within it; a month the journal lacks is not reconciled.
+    """
+    tol = F.lit(str(tolerance)).cast("decimal(18,4)")
+    t = tie_out.select(BY, "period", "debit_diff", "credit_diff")
+    j = roll_forward_check.select(BY, "period", "balance_diff").join(t, [BY, "period"], "left")
+    ok = ((F.abs("balance_diff") <= tol) & F.coalesce(F.abs("debit_diff") <= tol, F.lit(False))
+          & F.coalesce(F.abs("credit_diff") <= tol, F.lit(False)))
+    return j.select(BY, "period", "balance_diff", "debit_diff", "credit_diff", ok.alias("is_reconciled"))

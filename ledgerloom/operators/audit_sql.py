@@ -95,3 +95,18 @@ g AS (SELECT book_id, period, COUNT(DISTINCT loaded_at) AS n_loads, MIN(loaded_a
 SELECT g.*, f.sales AS first_sales, l.sales AS last_sales, {money('l.sales - f.sales')} AS sales_change
 FROM g JOIN d f ON f.book_id = g.book_id AND f.period = g.period AND f.loaded_at = g.first_loaded_at
        JOIN d l ON l.book_id = g.book_id AND l.period = g.period AND l.loaded_at = g.last_loaded_at"""
+
+
+def _reconcile() -> str:
+    from ledgerloom.operators.summary_reports_sql import SUMMARY_ROLL_FORWARD_CHECK
+
+    return f"""
+WITH r AS ({SUMMARY_ROLL_FORWARD_CHECK}),
+t AS ({SUMMARY_LEDGER_TIE_OUT})
+SELECT r.book_id, r.period, r.balance_diff, t.debit_diff, t.credit_diff,
+       abs(r.balance_diff) <= 0.01 AND COALESCE(abs(t.debit_diff) <= 0.01, false)
+         AND COALESCE(abs(t.credit_diff) <= 0.01, false) AS is_reconciled
+FROM r LEFT JOIN t ON r.book_id = t.book_id AND r.period = t.period"""
+
+
+RECONCILE_BALANCES = _reconcile()
