@@ -35,11 +35,17 @@ def month_number_loose(label: Column) -> Column:
     return _name_map(n.lower() for n in MONTH_NAMES)[F.lower(strip(label))]
 
 
+def first_of_month(year: Column, month: Column) -> Column:
+    """make_date(year, month, 1), null instead of an error for an impossible year or month."""
+    ok = year.between(1, 9999) & month.between(1, 12)
+    return F.when(ok, F.make_date(year, month, F.lit(1)))
+
+
 def period_of(month: Column | str = "month", year: Column | str = "year") -> Column:
-    """First day of the month named by a month label and a year."""
+    """First day of the month named by a month label and a year; null for an unknown label."""
     m = F.col(month) if isinstance(month, str) else month
     y = F.col(year) if isinstance(year, str) else year
-    return F.make_date(y, month_number(m), F.lit(1))
+    return first_of_month(y, month_number(m))
 
 
 def month_name(date: Column) -> Column:
