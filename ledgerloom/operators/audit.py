@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.money import MONEY_TYPE, money, strip, zero_if_null
+from ledgerloom.functions.money import money, strip, zero_if_null
 from ledgerloom.functions.periods import ntz_micros, period_of
 
 BY = "book_id"

@@ -11,7 +11,7 @@ from decimal import Decimal
 
 import duckdb
 from conftest import data_dir
-from compare import assert_same_rows, rows_of, sql_rows, duck
+from compare import duck, rows_of
 from pyspark.sql import functions as F
 
 from ledgerloom import jobs
@@ -163,4 +163,3 @@ def test_reference_sql_helpers_are_exact():
     got = con.execute(f"SELECT {ratio('1.00', '8.00', percent=True)}, {ratio('-2.00', '3.00', 1)}, "
                       f"{ratio('1', '0')}").fetchone()
     assert got == (Decimal("12.50"), Decimal("-0.7"), None)
-    assert sql_rows(con, "SELECT 1") and assert_same_rows is not None
