@@ -163,3 +163,25 @@ def test_reference_sql_helpers_are_exact():
     got = con.execute(f"SELECT {ratio('1.00', '8.00', percent=True)}, {ratio('-2.00', '3.00', 1)}, "
                       f"{ratio('1', '0')}").fetchone()
     assert got == (Decimal("12.50"), Decimal("-0.7"), None)
+
+
+def test_book_workbooks_hold_each_books_months_in_period_order(spark):
+    from ledgerloom.plans.exports import PNL_COLUMNS, book_pnl_workbooks
+
+    d = data_dir("sf0.001")
+    summary = read_table(spark, d, "period_summaries")
+    expected = {r.book_id: r["count"] for r in summary.groupBy("book_id").count().collect()}
+    books = {r.book_id: r for r in book_pnl_workbooks(summary).collect()}
+    assert {b: r.n_rows for b, r in books.items()} == expected
+    one = books[min(books)]
+    sheet = zipfile.ZipFile(io.BytesIO(one.xlsx)).read("xl/worksheets/sheet1.xml").decode()
+    rows = re.findall(r"<row r=\"(\d+)\">(.*?)</row>", sheet)
+    assert len(rows) == one.n_rows + 1
+    header = re.findall(r"<t xml:space=\"preserve\">(.*?)</t>", rows[0][1])
+    assert header == PNL_COLUMNS
+    order = [(int(re.findall(r"<v>(\d+)</v>", r)[0]), re.findall(r"<t xml:space=\"preserve\">(.*?)</t>", r)[0])
+             for _, r in rows[1:]]
+    months = ["January", "February", "March", "April", "May", "June", "July", "August", "September", "October",
+              "November", "December"]
+    keys = [(y, months.index(m)) for y, m in order]
+    assert keys == sorted(keys)
