@@ -69,6 +69,10 @@ def consolidated_monthly_pnl(spark, tables_dir):
     return sr.consolidated_monthly_pnl(_summary(spark, tables_dir))
 
 
+def consolidated_pnl_by_currency(spark, tables_dir):
+    return sr.consolidated_pnl_by_currency(_summary(spark, tables_dir), _t(spark, tables_dir, "books"))
+
+
 def book_profit_ranking(spark, tables_dir):
     return sr.book_profit_ranking(_summary(spark, tables_dir))
 

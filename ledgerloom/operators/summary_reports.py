@@ -152,6 +152,21 @@ def consolidated_monthly_pnl(summary: DataFrame) -> DataFrame:
     )
 
 
+def consolidated_pnl_by_currency(summary: DataFrame, books: DataFrame) -> DataFrame:
+    """Monthly P&L consolidated per book currency, so books in different currencies are never summed.
+
+    A book without a books row or without a currency falls in the null currency group.
+    """
+    s = _with_period(summary).join(books.select(BY, "currency"), BY, "left")
+    return s.groupBy("period", "currency").agg(
+        F.count(F.lit(1)).alias("n_books"),
+        F.sum("total_credit").cast(MONEY_TYPE).alias("total_revenue"),
+        F.sum("total_debit").cast(MONEY_TYPE).alias("total_expenses"),
+        F.sum("net_profit_loss").cast(MONEY_TYPE).alias("net_profit"),
+        F.count_if(F.col("net_profit_loss") < 0).alias("n_loss_books"),
+    )
+
+
 def book_profit_ranking(summary: DataFrame) -> DataFrame:
     """Rank every book against all others by its net profit in each calendar year."""
     yearly = summary.groupBy("year", BY).agg(
