@@ -16,6 +16,7 @@ one task.
 
 from __future__ import annotations
 
+import datetime as dt
 import sys
 from decimal import Decimal
 from fractions import Fraction
@@ -155,7 +156,7 @@ def stream_period_totals(lines: DataFrame, out_dir: str, checkpoint: str, grace_
     def on_batch(updated: DataFrame, batch_id: int) -> None:
         updated.persist()
         parts = version_changes(updated)
-        _write_batch(parts["deltas"], f"{out_dir}/deltas", batch_id)
+        _write_batch(parts["deltas"].sortWithinPartitions("period"), f"{out_dir}/deltas", batch_id)
         _write_batch(parts["late"], f"{out_dir}/late", batch_id)
         if grace_days is not None:
             _write_batch(parts["mark"], f"{out_dir}/marks", batch_id)
@@ -172,14 +173,28 @@ def _close_periods(spark: SparkSession, batch_id: int, out_dir: str, grace_days:
         F.max(F.when(F.col("batch") < batch_id, F.col("posted_us"))),
         F.max(F.when(F.col("batch") <= batch_id, F.col("posted_us")))).first()
     close_us = ntz_micros(F.date_add(F.last_day("period"), grace_days + 1).cast("timestamp_ntz"))
-    newly = _totals_from(spark, out_dir).filter(close_us <= F.lit(hi))
+    if hi is None:
+        # Nothing posted yet: no month can close.
+        _write_batch(_totals_from(spark, out_dir, F.lit(False)), f"{out_dir}/closed", batch_id)
+        return
+    # A plain date range on period first, so the scan of the delta log skips
+    # row groups of months that cannot close in this batch.
+    epoch = dt.datetime(1970, 1, 1)
+    upper = (epoch + dt.timedelta(microseconds=hi)).date()
+    in_range = F.col("period") <= F.lit(upper)
+    if lo is not None:
+        lower = ((epoch + dt.timedelta(microseconds=lo)) - dt.timedelta(days=grace_days + 32)).date()
+        in_range = in_range & (F.col("period") >= F.lit(lower.replace(day=1)))
+    newly = _totals_from(spark, out_dir, in_range).filter(close_us <= F.lit(hi))
     if lo is not None:
         newly = newly.filter(close_us > F.lit(lo))
     _write_batch(newly, f"{out_dir}/closed", batch_id)
 
 
-def _totals_from(spark: SparkSession, out_dir: str) -> DataFrame:
+def _totals_from(spark: SparkSession, out_dir: str, where=None) -> DataFrame:
     d = spark.read.parquet(f"{out_dir}/deltas")
+    if where is not None:
+        d = d.filter(where)
     g = d.groupBy("book_id", "period").agg(
         F.sum("d_lines").alias("n_lines"), F.sum("d_debit").alias("_d"), F.sum("d_credit").alias("_c"))
     return g.select("book_id", "period", F.col("n_lines").cast("long"),
