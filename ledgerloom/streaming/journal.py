@@ -6,12 +6,16 @@ with ``foreachBatch`` under its batch id (a replayed batch overwrites its own
 output, so a restart neither loses nor doubles rows), and exposes a reader
 that turns what was written into the current result.
 
-Per-line versioning is a stateful operator keyed by ``txn_id``
-(``applyInPandasWithState``): its state is the line's current version, and
-when a higher revision arrives it emits a retraction of the old version and
-the new one, so totals are sums of deltas and a correction replaces rather
-than adds.  State is spread by line id, so no book or month concentrates in
-one task.
+Per-line versioning is a native streaming aggregation keyed by ``txn_id``:
+its state is the small set of versions delivered for the line.  When a
+micro-batch raises a line's highest revision, the batch emits a retraction
+of the old version and the new one, so monthly totals are sums of deltas and
+a correction replaces rather than adds.  State is spread by line id, so no
+book or month concentrates in one task.
+
+Anomaly alerts need each row compared with a running mean in posting order;
+they use ``applyInPandasWithState`` keyed by book, with vectorised running
+sums per account name and side.
 """
 
 from __future__ import annotations
@@ -60,14 +64,6 @@ def _money_from_cents(col):
     return (col.cast("decimal(20,0)") / F.lit(100)).cast(MONEY_TYPE)
 
 
-def _micros(col: str):
-    return ntz_micros(col)
-
-
-def _from_micros(col: str):
-    return micros_to_ntz(col)
-
-
 # Ingest -------------------------------------------------------------------
 
 def ingest_journal(lines: DataFrame, ledger_path: str, checkpoint: str) -> None:
@@ -101,7 +97,7 @@ def line_versions(lines: DataFrame, grace_days: int | None = None) -> DataFrame:
         F.col("revision").alias("revision"), on_time.alias("on_time"), F.col("book_id").alias("book_id"),
         period.alias("period"), F.coalesce(_cents("debit"), F.lit(0)).alias("debit_c"),
         F.coalesce(_cents("credit"), F.lit(0)).alias("credit_c"),
-        F.current_timestamp().alias("arrived"), _micros("posted_at").alias("posted_us"))
+        F.current_timestamp().alias("arrived"), ntz_micros("posted_at").alias("posted_us"))
     return lines.select("txn_id", v.alias("v")).groupBy("txn_id").agg(F.collect_set("v").alias("versions"))
 
 
@@ -317,7 +313,7 @@ def anomaly_alert_stream(lines: DataFrame, factor=2) -> DataFrame:
     side, so each micro-batch makes one vectorised Python call per book.
     """
     prepared = lines.select("book_id", "account_name", "txn_type", "txn_id", "revision",
-                            _micros("posted_at").alias("posted_us"), _cents("debit").alias("debit_c"),
+                            ntz_micros("posted_at").alias("posted_us"), _cents("debit").alias("debit_c"),
                             _cents("credit").alias("credit_c"))
     return prepared.select(*_ALERT_INPUT).groupBy("book_id").applyInPandasWithState(
         _alert_rows(Fraction(Decimal(str(factor)))), _ALERT_SCHEMA, _ALERT_STATE, "append",
@@ -331,7 +327,7 @@ def stream_anomaly_alerts(lines: DataFrame, out_dir: str, checkpoint: str, facto
 
 def streamed_alerts(spark: SparkSession, out_dir: str) -> DataFrame:
     a = spark.read.parquet(f"{out_dir}/alerts")
-    return a.select("txn_id", "revision", "book_id", _from_micros("posted_us").alias("posted_at"),
+    return a.select("txn_id", "revision", "book_id", micros_to_ntz("posted_us").alias("posted_at"),
                     _money_from_cents(F.col("debit_c")).alias("debit"),
                     _money_from_cents(F.col("credit_c")).alias("credit"),
                     _money_from_cents(F.col("base_debit_c")).alias("base_debit"),
