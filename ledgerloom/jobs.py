@@ -169,6 +169,10 @@ def account_balances_by_period(spark, tables_dir):
     return lr.account_balances_by_period(_lines(spark, tables_dir), _t(spark, tables_dir, "ledger_accounts"))
 
 
+def account_statement(spark, tables_dir):
+    return lr.account_statement(_lines(spark, tables_dir), _t(spark, tables_dir, "ledger_accounts"))
+
+
 def expense_mix_by_book_year(spark, tables_dir):
     return lr.expense_mix_by_book_year(_lines(spark, tables_dir), _t(spark, tables_dir, "ledger_accounts"))
 

@@ -323,6 +323,26 @@ def account_balances_by_period(lines: DataFrame, accounts: DataFrame) -> DataFra
     return g.withColumn("balance", money(F.sum(F.col("period_debit") - F.col("period_credit")).over(w)))
 
 
+def account_statement(lines: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Per book, chart account and calendar year: opening balance, the year's debits and credits, closing.
+
+    Balances are debit minus credit.  The opening balance is the closing
+    balance of the account's previous year with lines (0.00 before the
+    first); a year without lines has no row, and its movements are nil.
+    """
+    chart = _chart(accounts, F.col("account_name").alias("chart_name"), "account_type")
+    j = _zero(lines).join(chart, "account_code", "inner")
+    g = j.groupBy(BY, "account_code", "chart_name", "account_type", "year").agg(
+        _sum("debit").alias("year_debit"), _sum("credit").alias("year_credit"))
+    w = (Window.partitionBy(BY, "account_code").orderBy("year")
+         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    closing = money(F.sum(F.col("year_debit") - F.col("year_credit")).over(w))
+    g = g.withColumn("closing_balance", closing)
+    opening = money(F.col("closing_balance") - (F.col("year_debit") - F.col("year_credit")))
+    return g.select(BY, "account_code", F.col("chart_name").alias("account_name"), "account_type", "year",
+                    opening.alias("opening_balance"), "year_debit", "year_credit", "closing_balance")
+
+
 def expense_mix_by_book_year(lines: DataFrame, accounts: DataFrame) -> DataFrame:
     """Expense per book, year and category, with each category's share of the year."""
     chart = _chart(accounts, "account_type", "category").filter(F.col("account_type") == "Expense")

@@ -172,6 +172,17 @@ g AS (
 SELECT *, {money('SUM(period_debit - period_credit) OVER (PARTITION BY book_id, account_code ORDER BY period ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)')} AS balance
 FROM g"""
 
+ACCOUNT_STATEMENT = f"""{_W},
+g AS (
+  SELECT l.book_id, l.account_code, a.account_name, a.account_type, l.year,
+         SUM(l.debit) AS d, SUM(l.credit) AS c
+  FROM zero_lines l JOIN ledger_accounts a ON l.account_code = a.account_code GROUP BY ALL)
+SELECT book_id, account_code, account_name, account_type, year,
+       {money('COALESCE(SUM(d - c) OVER (PARTITION BY book_id, account_code ORDER BY year ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0)')} AS opening_balance,
+       {money('d')} AS year_debit, {money('c')} AS year_credit,
+       {money('SUM(d - c) OVER (PARTITION BY book_id, account_code ORDER BY year ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)')} AS closing_balance
+FROM g"""
+
 EXPENSE_MIX_BY_BOOK_YEAR = f"""{_W},
 g AS (
   SELECT l.book_id, l.year, a.category, SUM(l.debit) AS e, COUNT(*) AS n_lines
