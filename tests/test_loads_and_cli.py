@@ -39,3 +39,22 @@ def test_command_line_runs_a_job(spark, scratch_dir):
     written = spark.read.option("header", "true").csv(out)
     assert written.count() == read_table(spark, data_dir("sf0.001"), "period_summaries").count()
     assert written.columns[:3] == ["book_id", "period", "month"]
+
+
+def test_drivers_report_run_builds_tables_and_reports_all_sixteen(spark, scratch_dir):
+    from ledgerloom.operators.current import latest_drivers
+    from ledgerloom.plans.drivers_run import drivers_report_run
+    from ledgerloom.plans.report_pack import REPORTS
+
+    d = data_dir("sf0.001")
+    t = {n: read_table(spark, d, n) for n in ("period_drivers", "posting_rules", "ledger_accounts", "books")}
+    manifest = {r.report: r.n_rows for r in drivers_report_run(
+        spark, t["period_drivers"], t["posting_rules"], t["ledger_accounts"], t["books"], scratch_dir).collect()}
+    assert sorted(manifest) == sorted(REPORTS)
+    months = latest_drivers(t["period_drivers"]).count()
+    for name in ("monthly_pnl", "profit_margin", "cumulative_profit", "period_growth", "rank_periods"):
+        assert manifest[name] == months, name
+    counts = {r.table_name: r.n_rows for r in spark.read.parquet(f"{scratch_dir}/row_counts").collect()}
+    assert counts == {"transactions": months * t["posting_rules"].count(), "monthly_summary": months,
+                      "accounts": t["ledger_accounts"].count()}
+    assert all(os.path.isdir(f"{scratch_dir}/reports/{n}") for n in REPORTS)
