@@ -14,6 +14,7 @@ import os
 import sys
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerloom.llm import bpe_automaton, decontamination, pii, quality, simhash
 from ledgerloom.llm.queries import GOOD, TOKENIZER_FILE, fit_document_quality
@@ -40,8 +41,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Replace personal data in the texts by its kind."""
-    return pii.mask_personal_data(docs, "text")
+    """Replace personal data in the texts by its kind; ``n_chars`` follows the text."""
+    return pii.mask_personal_data(docs, "text").withColumn("n_chars", F.length("text").cast("long"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
