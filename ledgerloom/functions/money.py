@@ -6,6 +6,8 @@ which is what Spark's decimal ``round`` and decimal casts do.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -75,24 +77,23 @@ def standardize_amount_text(text: Column) -> Column:
 
 
 def ratio(numerator: Column, denominator: Column, places: int = 2, percent: bool = False) -> Column:
-    """numerator / denominator rounded half away from zero; null on a 0 or null divisor.
+    """numerator / denominator rounded once, half away from zero; null on a 0 or null divisor.
 
-    The numerator is widened and the divisor kept narrow so that Spark's
-    decimal division keeps at least ten fractional digits before the final
-    rounding (its default keeps only six when both sides are wide).
+    Whole cents are divided as integers, so no digit is lost before the rounding.
     """
-    num = numerator.cast("decimal(26,2)")
-    if percent:
-        num = (num * F.lit(100)).cast("decimal(28,2)")
-    den = denominator.cast("decimal(20,2)")
-    return F.round(F.try_divide(num, den), places).cast(f"decimal(18,{places})")
+    def cents(x: Column) -> Column:
+        return (F.abs(x).cast("decimal(26,2)") * 100).cast("decimal(28,0)")
+
+    scale = 2 * 10**places * (100 if percent else 1)
+    top, bottom = cents(numerator), F.nullif(cents(denominator), F.lit(0).cast("decimal(28,0)"))
+    half_up = F.call_function("div", (top * scale).cast("decimal(37,0)") + bottom, bottom * 2)
+    signed = F.when((numerator < 0) == (denominator < 0), half_up).otherwise(-half_up)
+    return (signed.cast("decimal(20,0)") * F.lit(Decimal(1).scaleb(-places))).cast(f"decimal(18,{places})")
 
 
 def mean(total: Column, count: Column, places: int = 2) -> Column:
     """Exact mean of a decimal sum over a count, rounded; null when count is 0."""
-    num = total.cast("decimal(26,2)")
-    den = count.cast("decimal(20,0)")
-    return F.round(F.try_divide(num, den), places).cast(f"decimal(18,{places})")
+    return ratio(total, count, places)
 
 
 def standardize_date(text: Column, patterns: list[str]) -> Column:

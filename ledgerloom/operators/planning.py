@@ -19,18 +19,19 @@ from ledgerloom.operators.posting import post_journal
 def budget_vs_actual(drivers: DataFrame, rules: DataFrame, lines: DataFrame) -> DataFrame:
     """Per book, month and planned account: planned and actual amounts, variance and variance %.
 
-    An amount is debit + credit (each line holds it on one side).  Actual
-    lines count when their stored code equals a rule's account code; months
-    with only one side present show the other as 0.00.
+    An amount is net on the side that the account's rule posts to, so a
+    posting and its reversal give 0.00.  Actual lines count when their stored
+    code equals a rule's account code; months with only one side present show
+    the other as 0.00.
     """
-    planned = post_journal(drivers, rules).groupBy("book_id", "period", "account_code").agg(
-        F.sum(F.col("debit") + F.col("credit")).cast(MONEY_TYPE).alias("planned"))
-    codes = rules.select("account_code").distinct()
-    actual = (lines.join(codes, "account_code", "left_semi")
-              .withColumn("period", period_of("month", "year"))
-              .groupBy("book_id", "period", "account_code")
-              .agg(F.sum(zero_if_null("debit") + zero_if_null("credit")).cast(MONEY_TYPE).alias("actual")))
-    j = planned.join(actual, ["book_id", "period", "account_code"], "full_outer")
+    sides = rules.groupBy("account_code").agg(F.min_by("txn_type", "rule_no").alias("_side"))
+    debit, credit = zero_if_null("debit"), zero_if_null("credit")
+    net = F.sum(F.when(F.col("_side") == "Debit", debit - credit).otherwise(credit - debit)).cast(MONEY_TYPE)
+    keys = ["book_id", "period", "account_code"]
+    planned = post_journal(drivers, rules).join(sides, "account_code").groupBy(*keys).agg(net.alias("planned"))
+    actual = (lines.join(sides, "account_code").withColumn("period", period_of("month", "year"))
+              .groupBy(*keys).agg(net.alias("actual")))
+    j = planned.join(actual, keys, "full_outer")
     p, a = zero_if_null("planned"), zero_if_null("actual")
     variance = money(a - p)
     return j.select("book_id", "period", "account_code", p.alias("planned"), a.alias("actual"),

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 from decimal import Decimal as D
+from fractions import Fraction
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,7 +14,8 @@ from ledgerloom.operators import ledger_reports as lr
 from ledgerloom.operators import posting
 from ledgerloom.operators import summary_reports as sr
 from ledgerloom.operators.current import current_lines
-from ledgerloom.schemas import JOURNAL_LINES, PERIOD_SUMMARIES
+from ledgerloom.operators.planning import budget_vs_actual
+from ledgerloom.schemas import JOURNAL_LINES, PERIOD_DRIVERS, PERIOD_SUMMARIES
 
 
 def summary(spark, rows):
@@ -201,3 +203,28 @@ def test_timestamp_micros_ignore_the_session_time_zone(spark):
     epoch = dt.datetime(1970, 1, 1)
     assert [r.us for r in got] == [(v - epoch) // dt.timedelta(microseconds=1) for v in values]
     assert [r.back for r in got] == values
+
+
+def test_ratios_round_once_and_exactly(spark):
+    """Near ties would round up if they were cut to a few digits first."""
+    pairs = [("1000.00", "20000000.01"), ("-1000.00", "20000000.01"), ("1000.00", "20000000.00"), ("1.00", "0.00"),
+             ("1.00", "-8.00"), ("-1.00", "-8.00"), ("0.00", "-3.00"), ("9999999999999999.99", "9999999999999999.98")]
+    pairs += [(f"{n}.00", f"{200 * n}.0{d}") for n in (3, 77, 123456, 99999999) for d in (0, 1)]
+    rows = [(D(a), D(b)) for a, b in pairs]
+    df = spark.createDataFrame(rows, "a decimal(18,2), b decimal(18,2)")
+    found = df.select("a", "b", ratio(F.col("a"), F.col("b"), percent=True).alias("r")).collect()
+    for a, b, r in found:
+        exact = None if not b else Fraction(a) / Fraction(b) * 10_000
+        expected = None if exact is None else int(abs(exact) + Fraction(1, 2)) * (-1 if exact < 0 else 1)
+        assert r == (None if expected is None else D(expected).scaleb(-2)), (a, b)
+
+
+def test_actuals_are_net_of_reversals(spark):
+    rules = spark.createDataFrame([(1, "rent", "5001", "Debit", 0, "Payment", "Rent")],
+                                  "rule_no int, driver string, account_code string, txn_type string, day_offset int, "
+                                  "voucher_type string, description string")
+    lines = spark.createDataFrame([(1, "April", 2023, "5001", D(100), None), (1, "April", 2023, "5001", None, D(100))],
+                                  "book_id long, month string, year int, account_code string, debit decimal(18,2), "
+                                  "credit decimal(18,2)")
+    drivers = spark.createDataFrame([], PERIOD_DRIVERS)
+    assert [r.actual for r in budget_vs_actual(drivers, rules, lines).collect()] == [D("0.00")]
