@@ -8,6 +8,11 @@ from datetime import datetime
 from decimal import Decimal
 
 
+def data_dir(name: str) -> str:
+    """A folder of tables, such as sf0.001, or ``odd`` with nulls, copies and repeated keys."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 def duck(tables_dir: str):
     """A DuckDB connection with every table of a folder registered as a view."""
     import duckdb

@@ -1,24 +1,16 @@
-"""Shared fixtures: one local Spark session and the test-data folders.
-
-TEST_DATA_DIR names the folder that holds the sf0.001, sf0.01 and sf0.1 table
-folders (and the small ``odd`` copy with nulls, copies and repeated keys).
-"""
+"""Shared fixtures: one local Spark session and scratch folders."""
 
 from __future__ import annotations
 
 import os
+import sys
 import tempfile
 
 import pytest
-from compare import assert_same_rows, duck, rows_of, sql_rows
 from pyspark.sql import SparkSession
 
-__all__ = ["assert_same_rows", "data_dir", "duck", "rows_of", "sql_rows"]
-
-
-def data_dir(name: str) -> str:
-    root = os.environ["TEST_DATA_DIR"]
-    return os.path.join(root, name)
+# Tests import the package and their helpers from any working folder.
+sys.path[:0] = [os.path.dirname(os.path.dirname(os.path.abspath(__file__))), os.path.dirname(os.path.abspath(__file__))]
 
 
 @pytest.fixture(scope="session")

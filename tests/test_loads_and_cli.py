@@ -5,8 +5,7 @@ from __future__ import annotations
 import glob
 import os
 
-from compare import rows_of
-from conftest import data_dir
+from compare import data_dir, rows_of
 from pyspark.sql import functions as F
 
 from ledgerloom.__main__ import job_names, main

@@ -4,8 +4,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from compare import rows_of
-from conftest import data_dir
+from compare import data_dir, rows_of
 from pyspark.sql import functions as F
 
 from ledgerloom import jobs

@@ -10,8 +10,7 @@ import zipfile
 from decimal import Decimal
 
 import duckdb
-from conftest import data_dir
-from compare import duck, rows_of
+from compare import data_dir, duck, rows_of
 from pyspark.sql import functions as F
 
 from ledgerloom import jobs
