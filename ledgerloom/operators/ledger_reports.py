@@ -228,7 +228,7 @@ def tax_provision(lines: DataFrame, revenue_accounts=("Sales Revenue", "Service
     )
 
 
-def _group_means(lines: DataFrame, keys: list[str], sides=("debit", "credit")) -> DataFrame:
+def group_sums(lines: DataFrame, keys: list[str], sides=("debit", "credit")) -> DataFrame:
     aggs = []
     for side in sides:
         positive = F.when(F.col(side) > 0, F.col(side))
@@ -236,7 +236,7 @@ def _group_means(lines: DataFrame, keys: list[str], sides=("debit", "credit")) -
     return lines.groupBy(*keys).agg(*aggs)
 
 
-def _exceeds(amount: str, factor, side: str) -> F.Column:
+def exceeds_mean(amount: str, factor, side: str) -> F.Column:
     # amount > factor * (sum / n), compared exactly as amount * n > factor * sum.
     f = F.lit(Decimal(str(factor)))
     return (F.col(f"_{side}_n") > 0) & (F.col(amount) * F.col(f"_{side}_n") > f * F.col(f"_{side}_sum"))
@@ -251,10 +251,10 @@ def ledger_anomalies(lines: DataFrame, factor=2) -> DataFrame:
     task; adaptive execution splits a skewed join partition.
     """
     keys = [BY, "account_name", "txn_type"]
-    stats = _group_means(lines, keys)
+    stats = group_sums(lines, keys)
     j = lines.join(stats, keys, "inner")
-    high_debit = _exceeds("debit", factor, "debit")
-    high_credit = _exceeds("credit", factor, "credit")
+    high_debit = exceeds_mean("debit", factor, "debit")
+    high_credit = exceeds_mean("credit", factor, "credit")
     flagged = j.filter(high_debit | high_credit)
     return flagged.select(
         "txn_id", BY, "txn_date", "month", "account_name", "txn_type", "debit", "credit",
@@ -267,9 +267,9 @@ def ledger_anomalies(lines: DataFrame, factor=2) -> DataFrame:
 def anomaly_rate_by_book(lines: DataFrame, factor=2) -> DataFrame:
     """Per book: lines, lines flagged by the anomaly rule (by flag) and the flagged share."""
     keys = [BY, "account_name", "txn_type"]
-    j = lines.join(_group_means(lines, keys), keys, "inner")
-    high_debit = _exceeds("debit", factor, "debit")
-    high_credit = _exceeds("credit", factor, "credit")
+    j = lines.join(group_sums(lines, keys), keys, "inner")
+    high_debit = exceeds_mean("debit", factor, "debit")
+    high_credit = exceeds_mean("credit", factor, "credit")
     debit_flag = F.coalesce(high_debit, F.lit(False))
     credit_flag = ~debit_flag & F.coalesce(high_credit, F.lit(False))
     g = j.groupBy(BY).agg(
@@ -289,8 +289,8 @@ def top_debit_anomalies(lines: DataFrame, factor=1.5, k: int | None = 10) -> Dat
     candidates per book.  ``k=None`` keeps every candidate.
     """
     keys = [BY, "account_name"]
-    stats = _group_means(lines, keys, sides=("debit",))
-    cand = lines.join(stats, keys, "inner").filter(_exceeds("debit", factor, "debit"))
+    stats = group_sums(lines, keys, sides=("debit",))
+    cand = lines.join(stats, keys, "inner").filter(exceeds_mean("debit", factor, "debit"))
     w = Window.partitionBy(BY).orderBy(F.desc("debit"), F.asc("txn_date"), F.asc("txn_id"))
     ranked = cand.withColumn("debit_rank", F.row_number().over(w))
     if k is not None:

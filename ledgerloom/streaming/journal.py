@@ -13,28 +13,24 @@ of the old version and the new one, so monthly totals are sums of deltas and
 a correction replaces rather than adds.  State is spread by line id, so no
 book or month concentrates in one task.
 
-Anomaly alerts need each row compared with a running mean in posting order;
-they use ``applyInPandasWithState`` keyed by book, with vectorised running
-sums per account name and side.
+Anomaly alerts compare each row with a running mean in posting order; every
+batch carries the totals per book, account name and side on to the next.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import sys
-from decimal import Decimal
-from fractions import Fraction
 
-import numpy as np
 import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import TaskContext, cloudpickle
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.sql.types import LongType
 
-from ledgerloom.functions.money import MONEY_TYPE
-from ledgerloom.functions.periods import micros_to_ntz, ntz_micros, period_of
-from ledgerloom.operators.ledger_reports import roll_forward
+from ledgerloom.functions.money import MONEY_TYPE, mean
+from ledgerloom.functions.periods import ntz_micros, period_of
+from ledgerloom.operators.ledger_reports import exceeds_mean, group_sums, roll_forward
 from ledgerloom.plans.upsert import merge_batch, read_ledger
 from ledgerloom.schemas import JOURNAL_LINES
 
@@ -78,15 +74,20 @@ def ingested_ledger(spark: SparkSession, ledger_path: str) -> DataFrame:
 
 # Versioned monthly totals -------------------------------------------------
 
+@F.pandas_udf(LongType())
+def _batch_of(ids: pd.Series) -> pd.Series:
+    """The id of the micro-batch that a row arrives in, the same when the batch is replayed."""
+    return pd.Series(int(TaskContext.get().getLocalProperty("streaming.sql.batchId")), index=ids.index)
+
+
 def line_versions(lines: DataFrame, grace_days: int | None = None) -> DataFrame:
     """Streaming aggregation: per txn_id, the set of versions delivered so far.
 
-    Each version carries the micro-batch timestamp it arrived in
-    (``current_timestamp()`` is fixed per micro-batch and restored on replay),
-    so a batch can tell what it brought from what was there before.  State is
-    one small set per line id, kept by Spark's state store.  With
-    ``grace_days``, a version is on time when posted before the end of the
-    day ``period_end + grace_days``.
+    Each version carries the id of the micro-batch it arrived in, so a batch
+    can tell what it brought from what was there before, whatever the clock
+    says.  State is one small set per line id, kept by Spark's state store.
+    With ``grace_days``, a version is on time when posted before the end of
+    the day ``period_end + grace_days``.
     """
     period = period_of("month", "year")
     if grace_days is None:
@@ -97,23 +98,21 @@ def line_versions(lines: DataFrame, grace_days: int | None = None) -> DataFrame:
         F.col("revision").alias("revision"), on_time.alias("on_time"), F.col("book_id").alias("book_id"),
         period.alias("period"), F.coalesce(_cents("debit"), F.lit(0)).alias("debit_c"),
         F.coalesce(_cents("credit"), F.lit(0)).alias("credit_c"),
-        F.current_timestamp().alias("arrived"), ntz_micros("posted_at").alias("posted_us"))
+        _batch_of("txn_id").alias("arrived"), ntz_micros("posted_at").alias("posted_us"))
     return lines.select("txn_id", v.alias("v")).groupBy("txn_id").agg(F.collect_set("v").alias("versions"))
 
 
-def version_changes(updated: DataFrame) -> dict[str, DataFrame]:
+def version_changes(updated: DataFrame, batch_id: int) -> dict[str, DataFrame]:
     """From one micro-batch of updated version sets: deltas, late rows and seen keys.
 
     The current version is the on-time version with the highest revision;
     when this batch raised it, the old one is retracted and the new one
     added.  A lower revision or a copy changes nothing.
     """
-    this_ts = F.array_max(F.transform("versions", lambda x: x["arrived"]))
-    u = updated.select("txn_id", "versions", this_ts.alias("_ts"))
     on = F.filter("versions", lambda x: x["on_time"])
     cur = F.array_max(on)
-    prev = F.array_max(F.filter(on, lambda x: x["arrived"] < F.col("_ts")))
-    u = u.select("txn_id", "versions", "_ts", cur.alias("cur"), prev.alias("prev"))
+    prev = F.array_max(F.filter(on, lambda x: x["arrived"] < batch_id))
+    u = updated.select("txn_id", "versions", cur.alias("cur"), prev.alias("prev"))
     raised = F.col("cur").isNotNull() & (F.col("prev").isNull() | (F.col("cur.revision") > F.col("prev.revision")))
 
     def side(ver: str, sign: int):
@@ -124,7 +123,7 @@ def version_changes(updated: DataFrame) -> dict[str, DataFrame]:
 
     moves = u.filter(raised).select(F.explode(F.array(side("cur", 1), side("prev", -1))).alias("d")).filter(
         F.col("d.book_id").isNotNull()).select("d.*")
-    arrived = u.select("txn_id", F.explode(F.filter("versions", lambda x: x["arrived"] == F.col("_ts"))).alias("a"))
+    arrived = u.select("txn_id", F.explode(F.filter("versions", lambda x: x["arrived"] == batch_id)).alias("a"))
     seen = arrived.select(F.col("a.book_id").alias("book_id"), F.col("a.period").alias("period"),
                           F.lit(0).cast("long").alias("d_lines"), F.lit(0).cast("long").alias("d_debit"),
                           F.lit(0).cast("long").alias("d_credit"))
@@ -151,7 +150,7 @@ def stream_period_totals(lines: DataFrame, out_dir: str, checkpoint: str, grace_
 
     def on_batch(updated: DataFrame, batch_id: int) -> None:
         updated.persist()
-        parts = version_changes(updated)
+        parts = version_changes(updated, batch_id)
         _write_batch(parts["deltas"].sortWithinPartitions("period"), f"{out_dir}/deltas", batch_id)
         _write_batch(parts["late"], f"{out_dir}/late", batch_id)
         if grace_days is not None:
@@ -225,110 +224,80 @@ def streamed_closed_totals(spark: SparkSession, out_dir: str) -> DataFrame:
 
 # Anomaly alerts -------------------------------------------------------------
 
-_ALERT_INPUT = ["book_id", "account_name", "txn_type", "txn_id", "revision", "posted_us", "debit_c", "credit_c"]
-_ALERT_SCHEMA = ("txn_id long, revision int, book_id long, posted_us long, debit_c long, credit_c long, "
-                 "base_debit_c long, base_credit_c long, alert string")
-_ALERT_COLUMNS = [c.split()[0] for c in _ALERT_SCHEMA.split(", ")]
-# Per book: for each (account name, side) the running sums and counts of
-# positive debits and credits in cents, the last posting time seen and the
-# row keys at that time (to drop copies that straddle micro-batches).
-_ALERT_STATE = "groups string"
-
-
-def _alert_rows(factor: Fraction):
-    num, den = factor.numerator, factor.denominator
-
-    def track(key, pdfs, state):
-        import json
-
-        groups = json.loads(state.get[0]) if state.exists else {}
-        rows = pd.concat(list(pdfs), ignore_index=True).drop_duplicates(["txn_id", "revision"])
-        rows["_g"] = rows["account_name"] + "\x1f" + rows["txn_type"]
-        rows["_k"] = rows["txn_id"].astype("int64").astype(str) + ":" + rows["revision"].astype("int64").astype(str)
-        prior = pd.DataFrame.from_dict(groups, orient="index",
-                                       columns=["ds0", "dn0", "cs0", "cn0", "last_us", "last_keys"])
-        if prior.empty:
-            prior = pd.DataFrame(columns=["ds0", "dn0", "cs0", "cn0", "last_us", "last_keys"])
-        rows = rows.join(prior, on="_g")
-        for c in ("ds0", "dn0", "cs0", "cn0"):
-            rows[c] = rows[c].fillna(0).astype("int64")
-        # Only rows at a group's last posting time can be such copies.
-        copy = np.zeros(len(rows), dtype=bool)
-        for i in np.flatnonzero((rows["posted_us"] == rows["last_us"]).to_numpy()):
-            copy[i] = rows["_k"].iat[i] in rows["last_keys"].iat[i]
-        rows = rows[~copy].sort_values(["_g", "posted_us"], kind="stable").reset_index(drop=True)
-        if rows.empty:
-            yield pd.DataFrame(columns=_ALERT_COLUMNS)
-            return
-        deb = rows["debit_c"].to_numpy(dtype="float64")
-        cred = rows["credit_c"].to_numpy(dtype="float64")
-        pos_d, pos_c = np.nan_to_num(deb) > 0, np.nan_to_num(cred) > 0
-        rows["_ds"] = np.where(pos_d, np.nan_to_num(deb), 0).astype("int64")
-        rows["_dn"] = pos_d.astype("int64")
-        rows["_cs"] = np.where(pos_c, np.nan_to_num(cred), 0).astype("int64")
-        rows["_cn"] = pos_c.astype("int64")
-        run = rows.groupby("_g", sort=False)[["_ds", "_dn", "_cs", "_cn"]].cumsum()
-        run[["_g", "posted_us"]] = rows[["_g", "posted_us"]]
-        # Rows sharing a posting time share the running sums up to the last of them.
-        run = run.groupby(["_g", "posted_us"], sort=False)[["_ds", "_dn", "_cs", "_cn"]].transform("last")
-        ds = (rows["ds0"] + run["_ds"]).to_numpy()
-        dn = (rows["dn0"] + run["_dn"]).to_numpy()
-        cs = (rows["cs0"] + run["_cs"]).to_numpy()
-        cn = (rows["cn0"] + run["_cn"]).to_numpy()
-        deb_i, cred_i = np.nan_to_num(deb).astype("int64"), np.nan_to_num(cred).astype("int64")
-        high_d = ~np.isnan(deb) & (dn > 0) & (deb_i * dn * den > num * ds)
-        high_c = ~np.isnan(cred) & (cn > 0) & (cred_i * cn * den > num * cs)
-        hit = high_d | high_c
-        base_d = np.where(dn > 0, (2 * ds + dn) // np.maximum(2 * dn, 1), -1)[hit]
-        base_c = np.where(cn > 0, (2 * cs + cn) // np.maximum(2 * cn, 1), -1)[hit]
-        out = pd.DataFrame({
-            "txn_id": rows["txn_id"].to_numpy()[hit], "revision": rows["revision"].to_numpy()[hit],
-            "book_id": np.full(int(hit.sum()), int(key[0]), dtype="int64"),
-            "posted_us": rows["posted_us"].to_numpy()[hit],
-            "debit_c": pd.array(deb[hit], dtype="Int64"), "credit_c": pd.array(cred[hit], dtype="Int64"),
-            "base_debit_c": pd.array(np.where(base_d < 0, None, base_d), dtype="Int64"),
-            "base_credit_c": pd.array(np.where(base_c < 0, None, base_c), dtype="Int64"),
-            "alert": np.where(high_d[hit], "HIGH DEBIT ANOMALY", "HIGH CREDIT ANOMALY"),
-        })
-        rows["_ds_t"], rows["_dn_t"], rows["_cs_t"], rows["_cn_t"] = ds, dn, cs, cn
-        for g, part in rows.groupby("_g", sort=False):
-            last = part.iloc[-1]
-            new_last = int(last["posted_us"])
-            tied = set(part.loc[part["posted_us"] == new_last, "_k"])
-            old = groups.get(g)
-            if old is not None and old[4] == new_last:
-                tied |= set(old[5])
-            groups[g] = [int(last["_ds_t"]), int(last["_dn_t"]), int(last["_cs_t"]), int(last["_cn_t"]), new_last,
-                         sorted(tied)]
-        state.update((json.dumps(groups),))
-        yield out[_ALERT_COLUMNS]
-
-    return track
-
-
-def anomaly_alert_stream(lines: DataFrame, factor=2) -> DataFrame:
-    """Alerts for rows above factor x the running mean of their (book, account name, side).
-
-    State is keyed by book and holds one small record per account name and
-    side, so each micro-batch makes one vectorised Python call per book.
+_ALERT_GROUP = ["book_id", "account_name", "txn_type"]
+_SUMS = ["_debit_sum", "_debit_n", "_credit_sum", "_credit_n"]
+
+
+def _add_up(df: DataFrame, *keys: str) -> DataFrame:
+    return df.groupBy(*keys).agg(*[F.sum(c).cast("decimal(28,2)" if c.endswith("sum") else "long").alias(c)
+                                   for c in _SUMS])
+
+
+def alerts_in_batch(rows: DataFrame, totals: DataFrame | None, factor=2) -> tuple[DataFrame, DataFrame]:
+    """(alerts, new totals) of one batch of distinct rows, given the groups' totals over all earlier batches.
+
+    A row is compared with the mean of its group's positive amounts up to its
+    own posting time.  Amounts are first added up per posting time, then
+    running sums are taken hour by hour and each hour starts from the sums of
+    the hours before it, so no task ever holds a whole group.  Totals from
+    earlier batches count as an hour before all others.
     """
-    prepared = lines.select("book_id", "account_name", "txn_type", "txn_id", "revision",
-                            ntz_micros("posted_at").alias("posted_us"), _cents("debit").alias("debit_c"),
-                            _cents("credit").alias("credit_c"))
-    return prepared.select(*_ALERT_INPUT).groupBy("book_id").applyInPandasWithState(
-        _alert_rows(Fraction(Decimal(str(factor)))), _ALERT_SCHEMA, _ALERT_STATE, "append",
-        GroupStateTimeout.NoTimeout)
+    rows = rows.withColumn("_group", F.struct(*_ALERT_GROUP))
+    hour = F.struct(F.to_date("posted_at").alias("day"), F.hour("posted_at").alias("hour"))
+    moments = group_sums(rows, ["_group", "posted_at"]).withColumn("_hour", hour).fillna(0, _SUMS)
+    hours = _add_up(moments, "_group", "_hour")
+    if totals is not None:
+        no_hour = F.lit(None).cast(hours.schema["_hour"].dataType)
+        hours = hours.unionByName(totals.withColumn("_hour", no_hour))
+    earlier = Window.partitionBy("_group").orderBy(F.asc_nulls_first("_hour")).rowsBetween(
+        Window.unboundedPreceding, -1)
+    offsets = hours.select("_group", "_hour", *[F.coalesce(F.sum(c).over(earlier), F.lit(0)).alias(f"{c}_before")
+                                                for c in _SUMS])
+    inside = Window.partitionBy("_group", "_hour").orderBy("posted_at").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    running = moments.select("_group", "_hour", "posted_at", *[F.sum(c).over(inside).alias(c) for c in _SUMS])
+    running = running.join(offsets, ["_group", "_hour"]).select(
+        "_group", "posted_at", *[(F.col(c) + F.col(f"{c}_before")).alias(c) for c in _SUMS])
+    high_debit = F.coalesce(exceeds_mean("debit", factor, "debit"), F.lit(False))
+    high_credit = F.coalesce(exceeds_mean("credit", factor, "credit"), F.lit(False))
+    alerts = rows.join(running, ["_group", "posted_at"]).filter(high_debit | high_credit).select(
+        "txn_id", "revision", "book_id", "posted_at", "debit", "credit",
+        mean(F.col("_debit_sum"), F.col("_debit_n")).alias("base_debit"),
+        mean(F.col("_credit_sum"), F.col("_credit_n")).alias("base_credit"),
+        F.when(high_debit, "HIGH DEBIT ANOMALY").otherwise("HIGH CREDIT ANOMALY").alias("alert"))
+    return alerts, _add_up(hours, "_group")
 
 
 def stream_anomaly_alerts(lines: DataFrame, out_dir: str, checkpoint: str, factor=2) -> None:
-    _drain(anomaly_alert_stream(lines, factor).writeStream.foreachBatch(
-        lambda batch, batch_id: _write_batch(batch, f"{out_dir}/alerts", batch_id)), checkpoint)
+    """Write alerts for rows above factor x the mean so far of their (book, account name, side).
+
+    Each batch leaves the groups' totals and the keys of the rows at its last
+    posting time for the next one, which starts from them and drops copies of
+    those rows.  Rows come in posting order; rows that share a posting time
+    come in one batch.
+    """
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        def left_by_last(name: str) -> DataFrame | None:
+            return batch.sparkSession.read.parquet(f"{out_dir}/{name}/batch={batch_id - 1}") if batch_id else None
+
+        keys = ["txn_id", "revision"]
+        rows = batch.select(*keys, *_ALERT_GROUP, "posted_at", "debit", "credit").dropDuplicates(keys)
+        edge = rows.select(*keys, "posted_at")
+        seen = left_by_last("edge")
+        if seen is not None:
+            rows = rows.join(seen.select(*keys), keys, "left_anti")
+            edge = edge.unionByName(seen).distinct()
+        rows.persist()
+        alerts, totals = alerts_in_batch(rows, left_by_last("totals"), factor)
+        _write_batch(alerts, f"{out_dir}/alerts", batch_id)
+        _write_batch(totals, f"{out_dir}/totals", batch_id)
+        last = edge.agg(F.max("posted_at").alias("posted_at"))
+        _write_batch(edge.join(F.broadcast(last), "posted_at"), f"{out_dir}/edge", batch_id)
+        rows.unpersist()
+
+    _drain(lines.writeStream.foreachBatch(on_batch), checkpoint)
 
 
 def streamed_alerts(spark: SparkSession, out_dir: str) -> DataFrame:
-    a = spark.read.parquet(f"{out_dir}/alerts")
-    return a.select("txn_id", "revision", "book_id", micros_to_ntz("posted_us").alias("posted_at"),
-                    _money_from_cents(F.col("debit_c")).alias("debit"),
-                    _money_from_cents(F.col("credit_c")).alias("credit"),
-                    _money_from_cents(F.col("base_debit_c")).alias("base_debit"),
-                    _money_from_cents(F.col("base_credit_c")).alias("base_credit"), "alert")
+    return spark.read.parquet(f"{out_dir}/alerts").drop("batch")
