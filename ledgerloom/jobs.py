@@ -11,14 +11,17 @@ and return what they wrote, read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ledgerloom.operators import audit, ledger_reports as lr, planning, posting, sampling, statements
+from ledgerloom.operators import audit, consolidation, ledger_reports as lr, planning, posting, sampling, statements
+from ledgerloom.operators import vouchers
 from ledgerloom.operators import summary_reports as sr
 from ledgerloom.operators.current import current_lines, latest_drivers
-from ledgerloom.plans import drivers_run, exports
+from ledgerloom.plans import drivers_run, exports, statement_folder, voucher_load, year_close
 from ledgerloom.plans import ledger_load as plan_ledger_load
+from ledgerloom.plans import report_export as plan_report_export
 from ledgerloom.plans import report_pack as plan_report_pack
-from ledgerloom.sinks.tables import materialize
+from ledgerloom.sinks.tables import materialize, write_table
 from ledgerloom.sinks.workspace import run_dir
 from ledgerloom.sources.tables import read_table, read_tables
 
@@ -186,7 +189,9 @@ def constraint_violations(spark, tables_dir):
 
 
 def table_row_counts(spark, tables_dir):
-    return audit.table_row_counts(read_tables(spark, tables_dir))
+    return audit.table_row_counts(read_tables(
+        spark, tables_dir, "ledger_accounts", "posting_rules", "books", "journal_lines", "period_drivers",
+        "period_summaries", "statement_files"))
 
 
 def summary_ledger_tie_out(spark, tables_dir):
@@ -251,6 +256,46 @@ def budget_vs_actual(spark, tables_dir):
                                      _lines(spark, tables_dir))
 
 
+# Double-entry vouchers.
+
+def voucher_balance_check(spark, tables_dir):
+    out = run_dir(spark, "voucher_balance_check")
+    checked = materialize(vouchers.voucher_balances(_t(spark, tables_dir, "voucher_entries")), f"{out}/vouchers")
+    write_table(checked.filter(~F.col("is_balanced")), f"{out}/unbalanced")
+    return checked
+
+
+def voucher_export_load(spark, tables_dir):
+    return voucher_load.load_vouchers(_t(spark, tables_dir, "voucher_entries"),
+                                      _t(spark, tables_dir, "ledger_accounts"), run_dir(spark, "voucher_export_load"))
+
+
+def cash_flow_statement(spark, tables_dir):
+    chart = _t(spark, tables_dir, "ledger_accounts")
+    return vouchers.cash_flow(vouchers.accepted_entries(
+        vouchers.checked_entries(_t(spark, tables_dir, "voucher_entries"), chart)), chart)
+
+
+def double_entered_vouchers(spark, tables_dir):
+    return vouchers.double_entered(_t(spark, tables_dir, "voucher_entries"))
+
+
+# Groups of books.
+
+def group_consolidation(spark, tables_dir):
+    t = read_tables(spark, tables_dir, "ledger_accounts", "books", "fx_rates")
+    out = run_dir(spark, "group_consolidation")
+    rated = materialize(consolidation.rated_balances(_lines(spark, tables_dir), t["ledger_accounts"], t["books"],
+                                                     t["fx_rates"]), f"{out}/book_balances")
+    write_table(consolidation.left_out(rated), f"{out}/left_out")
+    return consolidation.consolidated(rated, t["ledger_accounts"])
+
+
+def year_end_close(spark, tables_dir):
+    return year_close.close_years(_lines(spark, tables_dir), _t(spark, tables_dir, "ledger_accounts"),
+                                  _t(spark, tables_dir, "books"), run_dir(spark, "year_end_close"))
+
+
 # Sketches and sampling.
 
 def approx_distinct_vouchers(spark, tables_dir):
@@ -310,6 +355,11 @@ def statement_workbooks(spark, tables_dir):
     return exports.export_statement_workbooks(spark, _files(spark, tables_dir), run_dir(spark, "statement_workbooks"))
 
 
+def statement_folder_run(spark, folder):
+    """Workbooks, summary table and reports from a folder tree of raw ``.xml`` files."""
+    return statement_folder.convert_folder(spark, folder, run_dir(spark, "statement_folder_run"))
+
+
 def book_workbooks(spark, tables_dir):
     return exports.export_book_workbooks(spark, _summary(spark, tables_dir), run_dir(spark, "book_workbooks"))
 
@@ -321,9 +371,16 @@ def ledger_load(spark, tables_dir):
                                         _t(spark, tables_dir, "ledger_accounts"), run_dir(spark, "ledger_load"))
 
 
-def report_pack(spark, tables_dir):
+def report_pack(spark, tables_dir, names=None, fmt="parquet"):
     return plan_report_pack.run_report_pack(spark, _lines(spark, tables_dir), _summary(spark, tables_dir),
-                                            _t(spark, tables_dir, "ledger_accounts"), run_dir(spark, "report_pack"))
+                                            _t(spark, tables_dir, "ledger_accounts"), run_dir(spark, "report_pack"),
+                                            names, fmt)
+
+
+def report_export(spark, tables_dir, names=None, fmt="csv"):
+    return plan_report_export.export_reports(spark, _lines(spark, tables_dir), _summary(spark, tables_dir),
+                                             _t(spark, tables_dir, "ledger_accounts"),
+                                             run_dir(spark, "report_export"), names, fmt)
 
 
 def ledger_from_drivers(spark, tables_dir):

@@ -18,6 +18,7 @@ from ledgerloom.functions.periods import period_of
 from ledgerloom.operators.current import current_lines
 from ledgerloom.sinks.tables import read_back, write_table
 
+# The ledger's columns; its files also hold each line's revision.
 LEDGER_COLUMNS = ["txn_id", "book_id", "period", "txn_date", "month", "year", "account_code", "account_name",
                   "txn_type", "debit", "credit", "description", "voucher_type", "posted_at"]
 
@@ -37,15 +38,23 @@ def split_ledger(journal: DataFrame, accounts: DataFrame) -> tuple[DataFrame, Da
         F.col("_code").alias("account_code"), F.col("_chart_name").alias("account_name"),
         conform_side(F.col("txn_type")).alias("txn_type"),
         zero_if_null("debit").alias("debit"), zero_if_null("credit").alias("credit"),
-        "description", "voucher_type", "posted_at")
+        "description", "voucher_type", "posted_at", "revision")
     quarantine = j.filter(F.col("_code").isNull()).drop("_code", "_chart_name", "_stripped").withColumn(
         "reason", F.lit("account_code not in chart"))
     return ledger, quarantine
 
 
+def loaded_ledger(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The ledger after any number of appends: per line the highest revision loaded."""
+    return current_lines(read_back(spark, f"{out_dir}/ledger")).select(*LEDGER_COLUMNS)
+
+
 def load_ledger(spark: SparkSession, journal: DataFrame, accounts: DataFrame, out_dir: str,
                 mode: str = "overwrite", view: str | None = "ledger") -> DataFrame:
-    """Write ``out_dir/ledger`` (by year) and ``out_dir/quarantine``; return the ledger read back."""
+    """Write ``out_dir/ledger`` (by year) and ``out_dir/quarantine``; return the ledger read back.
+
+    Appended corrections replace the lines that they correct when the ledger is read.
+    """
     ledger, quarantine = split_ledger(journal, accounts)
     # Range partitioning on (year, book, period, line) spreads a large book's
     # year over many tasks and keeps each file's rows clustered for pruning.
@@ -53,7 +62,8 @@ def load_ledger(spark: SparkSession, journal: DataFrame, accounts: DataFrame, ou
     write_table(clustered, f"{out_dir}/ledger", mode=mode, partition_by=("year",),
                 sort_within=("book_id", "period", "account_code"))
     write_table(quarantine, f"{out_dir}/quarantine", mode=mode)
-    loaded = read_back(spark, f"{out_dir}/ledger").select(*LEDGER_COLUMNS)
+    loaded = loaded_ledger(spark, out_dir) if mode == "append" else read_back(spark, f"{out_dir}/ledger")
+    loaded = loaded.select(*LEDGER_COLUMNS)
     if view:
         loaded.createOrReplaceTempView(view)
     return loaded

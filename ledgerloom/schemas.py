@@ -105,6 +105,26 @@ STATEMENT_FILES = _schema(
     ("content", BinaryType()),
 )
 
+VOUCHER_ENTRIES = _schema(
+    ("entry_id", LongType()),
+    ("book_id", LongType()),
+    ("voucher_no", StringType()),
+    ("voucher_type", StringType()),
+    ("voucher_date", StringType()),
+    ("account_code", StringType()),
+    ("debit", MONEY),
+    ("credit", MONEY),
+    ("exported_at", TimestampNTZType()),
+)
+
+FX_RATES = _schema(
+    ("rate_id", LongType()),
+    ("currency", StringType()),
+    ("period", DateType()),
+    ("rate", DecimalType(18, 6)),
+    ("published_at", TimestampNTZType()),
+)
+
 TABLES = {
     "ledger_accounts": LEDGER_ACCOUNTS,
     "posting_rules": POSTING_RULES,
@@ -113,6 +133,8 @@ TABLES = {
     "period_drivers": PERIOD_DRIVERS,
     "period_summaries": PERIOD_SUMMARIES,
     "statement_files": STATEMENT_FILES,
+    "voucher_entries": VOUCHER_ENTRIES,
+    "fx_rates": FX_RATES,
 }
 
 # The nine planning drivers a period_drivers row carries, in table order.
