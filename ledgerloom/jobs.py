@@ -34,6 +34,12 @@ def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return current_lines(_t(spark, tables_dir, "journal_lines"))
 
 
+def _written_lines(spark: SparkSession, tables_dir: str, job: str) -> DataFrame:
+    """Current lines written once, for reports that read them more than once."""
+    return materialize(_lines(spark, tables_dir).select(*plan_report_pack.LINE_COLUMNS),
+                       f"{run_dir(spark, job)}/current_lines")
+
+
 def _summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _t(spark, tables_dir, "period_summaries")
 
@@ -153,15 +159,15 @@ def tax_provision(spark, tables_dir):
 
 
 def ledger_anomalies(spark, tables_dir):
-    return lr.ledger_anomalies(_lines(spark, tables_dir))
+    return lr.ledger_anomalies(_written_lines(spark, tables_dir, "ledger_anomalies"))
 
 
 def anomaly_rate_by_book(spark, tables_dir):
-    return lr.anomaly_rate_by_book(_lines(spark, tables_dir))
+    return lr.anomaly_rate_by_book(_written_lines(spark, tables_dir, "anomaly_rate_by_book"))
 
 
 def top_debit_anomalies(spark, tables_dir):
-    return lr.top_debit_anomalies(_lines(spark, tables_dir))
+    return lr.top_debit_anomalies(_written_lines(spark, tables_dir, "top_debit_anomalies"))
 
 
 def balance_sheet(spark, tables_dir):
@@ -256,6 +262,10 @@ def budget_vs_actual(spark, tables_dir):
                                      _lines(spark, tables_dir))
 
 
+def profit_forecast(spark, tables_dir):
+    return planning.profit_forecast(_summary(spark, tables_dir))
+
+
 # Double-entry vouchers.
 
 def voucher_balance_check(spark, tables_dir):

@@ -40,6 +40,12 @@ REPORTS: dict[str, Callable[[DataFrame, DataFrame, DataFrame], DataFrame]] = {
     "health_scorecard": lambda lines, summary, chart: lr.health_scorecard(summary, lines, chart),
 }
 
+# What the reports read of a line, and the reports that read no lines.
+LINE_COLUMNS = ("txn_id", "book_id", "txn_date", "month", "year", "account_code", "account_name", "txn_type", "debit",
+                "credit", "voucher_type")
+SUMMARY_ONLY = {"monthly_pnl", "profit_margin", "cumulative_profit", "period_growth", "rank_periods",
+                "quarterly_performance"}
+
 MANIFEST_SCHEMA = StructType([StructField("report", StringType(), False), StructField("n_rows", LongType(), False)])
 
 
@@ -53,6 +59,12 @@ def chosen_reports(names: list[str] | None) -> list[str]:
     return list(dict.fromkeys(names))
 
 
+def lines_for(chosen: list[str], current: DataFrame, path: str) -> DataFrame:
+    """The current ledger as the chosen reports read it: written once, unless none of them needs it."""
+    narrow = current.select(*LINE_COLUMNS)
+    return narrow if SUMMARY_ONLY.issuperset(chosen) else materialize(narrow, path)
+
+
 def run_report_pack(spark: SparkSession, current: DataFrame, summary: DataFrame, chart: DataFrame,
                     out_dir: str, names: list[str] | None = None, fmt: str = "parquet",
                     parallelism: int = 4) -> DataFrame:
@@ -62,7 +74,7 @@ def run_report_pack(spark: SparkSession, current: DataFrame, summary: DataFrame,
     manifest is also written to ``out_dir/_manifest``.
     """
     chosen = chosen_reports(names)
-    lines = materialize(current, f"{out_dir}/_current_lines")
+    lines = lines_for(chosen, current, f"{out_dir}/_current_lines")
 
     def publish(name: str) -> tuple[str, int]:
         path = f"{out_dir}/{name}"
