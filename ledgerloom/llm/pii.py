@@ -30,7 +30,8 @@ _UP_TO_255 = r"0*(?:[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])"
 
 # A word that holds a digit may be an identifier.
 _CANDIDATE = r"(?<!\S)[^\s0-9]*+[0-9]\S*+"
-_SEED = rf"^(?:{_LOCAL}+@[A-Za-z0-9.-]+|[0-9]+(?:\.[0-9]+){{3}}|\+[0-9]+|[0-9]{{16,19}})$"
+# Stands for each character of an identifier of known form, so that it reads as one word without digits.
+_BLANK = "\ufffc"
 
 
 def _luhn(hit: Column) -> Column:
@@ -58,31 +59,66 @@ def formal_spans(text: Column) -> Column:
                     spans("card", text, CARD, _luhn), spans("phone", text, PHONE, _phone_digits))
 
 
+def _blanked(text: Column, found: Column) -> Column:
+    """``text`` with every character of the spans replaced, at its old length."""
+    ordered = F.sort_array(F.transform(found, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"))))
+
+    def blank(state: Column, s: Column) -> Column:
+        start, end = F.greatest(state["at"], s["start"]), F.greatest(state["at"], s["end"])
+        return F.struct(end.alias("at"), F.concat(
+            state["done"], F.substring(text, state["at"] + 1, start - state["at"]),
+            F.repeat(F.lit(_BLANK), end - start)).alias("done"))
+
+    first = F.struct(F.lit(0).alias("at"), F.lit("").alias("done"))
+    whole = F.aggregate(ordered, first, blank, lambda s: F.concat(s["done"], F.substring(text, s["at"] + 1, 2**31 - 1)))
+    return F.when(F.size(found) > 0, whole).otherwise(text)
+
+
 def _candidates(df: DataFrame, text_col: str) -> DataFrame:
-    """(text_key, context, instance, start, end): words with a digit and the two words before them, lower-cased."""
+    """(text_key, context, instance, start, end, seed): where identifiers are or may be, and the two words before.
+
+    Seeds are the identifiers of known form, each whole; the others are words
+    with a digit outside of them.  Contexts are lower-cased and hold no digit.
+    """
     text = F.col(text_col).cast("string")
-    found = df.select(F.md5(text.cast("binary")).alias("text_key"), F.explode(matches(text, _CANDIDATE)).alias("m"))
-    trimmed = F.regexp_replace("m.text", r"^[^\p{L}0-9+]++|[^\p{L}0-9]++$", "")
-    lead = F.length(F.regexp_extract("m.text", r"^[^\p{L}0-9+]*+", 0))
-    context = F.regexp_extract(F.right("m.gap", F.lit(80)), r"(\S+\s+\S+)\s*$", 1)
-    return (found.select("text_key", F.lower(F.regexp_replace(context, r"\s+", " ")).alias("context"),
-                         trimmed.alias("instance"), (F.col("m.start") + lead).alias("start"))
-            .withColumn("end", F.col("start") + F.length("instance")).filter("context <> '' and instance <> ''"))
+    rows = df.select(text.alias("text"), formal_spans(text).alias("formal"))
+    rows = rows.select("text", "formal", _blanked(F.col("text"), F.col("formal")).alias("blanked"))
+
+    def item(start: Column, end: Column, instance: Column, seed: bool) -> Column:
+        before = F.substring("blanked", F.greatest(start - 200, F.lit(0)) + 1, F.least(start, F.lit(200)))
+        return F.struct(before.alias("before"), instance.alias("instance"), start.alias("start"), end.alias("end"),
+                        F.lit(seed).alias("seed"))
+
+    def word(m: Column) -> Column:
+        trimmed = F.regexp_replace(m["text"], r"^[^\p{L}0-9+]++|[^\p{L}0-9]++$", "")
+        start = m["start"] + F.length(F.regexp_extract(m["text"], r"^[^\p{L}0-9+]*+", 0))
+        return item(start, start + F.length(trimmed), trimmed, False)
+
+    seeds = F.transform("formal", lambda s: item(
+        s["start"], s["end"], F.substring("text", s["start"] + 1, s["end"] - s["start"]), True))
+    words = F.transform(matches(F.col("blanked"), _CANDIDATE), word)
+    found = rows.select(F.md5(F.col("text").cast("binary")).alias("text_key"),
+                        F.explode(F.concat(seeds, words)).alias("m")).select("text_key", "m.*")
+    # Brackets and the like before the identifier are no word.
+    context = F.regexp_extract("before", rf"(?<!\S)(\S++\s++\S++)(?:\s+[^\p{{L}}0-9\s{_BLANK}]*|\s*)$", 1)
+    context = F.when(~context.rlike(f"[0-9{_BLANK}]"), F.regexp_replace(context, r"\s+", " "))
+    return (found.select("text_key", F.lower(context).alias("context"), "instance", "start", "end", "seed")
+            .filter("context <> '' and instance <> ''"))
 
 
 def learn_contexts(candidates: DataFrame, least_known: int = 3, confidence: float = 0.8, rounds: int = 3) -> DataFrame:
-    """The (context) patterns that introduce identifiers, from (context, instance) pairs."""
+    """The (context) patterns that introduce identifiers, from (context, instance, seed) rows."""
     out = run_dir(candidates.sparkSession, "pii_contexts")
-    graph = candidates.select("context", "instance").distinct().withColumn("seed", F.col("instance").rlike(_SEED))
+    graph = candidates.groupBy("context", "instance").agg(F.max("seed").alias("seed"))
     graph = materialize(graph, f"{out}/graph")
-    known = graph.filter("seed").select("instance").distinct()
+    seeds = graph.filter("seed").select("instance").distinct()
+    known = seeds
     for i in range(rounds):
         scored = graph.join(known.withColumn("is_known", F.lit(1)), "instance", "left")
         patterns = (scored.groupBy("context").agg(F.count("is_known").alias("known"), F.count("*").alias("all"))
                     .filter((F.col("known") >= least_known) & (F.col("known") >= confidence * F.col("all"))))
         patterns = materialize(patterns.select("context"), f"{out}/patterns_{i}")
-        known = graph.join(patterns, "context", "left_semi").select("instance").union(
-            graph.filter("seed").select("instance")).distinct()
+        known = graph.join(patterns, "context", "left_semi").select("instance").union(seeds).distinct()
     return patterns
 
 
@@ -99,7 +135,7 @@ def with_personal_data(df: DataFrame, text_col: str, formal_col: str = "formal_s
     out = run_dir(df.sparkSession, "pii")
     candidates = materialize(_candidates(df, text_col), f"{out}/candidates")
     patterns = learn_contexts(candidates)
-    found = (candidates.filter(~F.col("instance").rlike(_SEED)).join(patterns, "context", "left_semi")
+    found = (candidates.filter("not seed").join(patterns, "context", "left_semi")
              .groupBy("text_key").agg(F.sort_array(F.collect_set(F.struct(
                  F.lit("identifier").alias("kind"), "start", "end"))).alias("_by_context")))
     found = materialize(found, f"{out}/found").withColumnRenamed("text_key", "_text_key")
