@@ -78,7 +78,8 @@ def _candidates(df: DataFrame, text_col: str) -> DataFrame:
     """(text_key, context, instance, start, end, seed): where identifiers are or may be, and the two words before.
 
     Seeds are the identifiers of known form, each whole; the others are words
-    with a digit outside of them.  Contexts are lower-cased and hold no digit.
+    with a digit outside of them.  Contexts are lower-cased, and "#" stands for
+    a word that holds a digit or an identifier of known form.
     """
     text = F.col(text_col).cast("string")
     rows = df.select(text.alias("text"), formal_spans(text).alias("formal"))
@@ -101,7 +102,7 @@ def _candidates(df: DataFrame, text_col: str) -> DataFrame:
                         F.explode(F.concat(seeds, words)).alias("m")).select("text_key", "m.*")
     # Brackets and the like before the identifier are no word.
     context = F.regexp_extract("before", rf"(?<!\S)(\S++\s++\S++)(?:\s+[^\p{{L}}0-9\s{_BLANK}]*|\s*)$", 1)
-    context = F.when(~context.rlike(f"[0-9{_BLANK}]"), F.regexp_replace(context, r"\s+", " "))
+    context = F.regexp_replace(F.regexp_replace(context, rf"\S*[0-9{_BLANK}]\S*", "#"), r"\s+", " ")
     return (found.select("text_key", F.lower(context).alias("context"), "instance", "start", "end", "seed")
             .filter("context <> '' and instance <> ''"))
 
