@@ -5,7 +5,7 @@ form.  They are the seeds of a bootstrapped search for identifiers of unknown
 form: the two words before a seed make a lexical pattern; a pattern's
 confidence is the share of known identifiers among the distinct ones it
 introduces; patterns of high confidence make what they introduce known in
-turn, and so on for a few rounds over the graph of patterns and instances.
+turn, and so on over the graph of patterns and instances until none is added.
 Everything runs as built-in DataFrame functions.
 """
 
@@ -107,20 +107,28 @@ def _candidates(df: DataFrame, text_col: str) -> DataFrame:
             .filter("context <> '' and instance <> ''"))
 
 
-def learn_contexts(candidates: DataFrame, least_known: int = 3, confidence: float = 0.8, rounds: int = 3) -> DataFrame:
-    """The (context) patterns that introduce identifiers, from (context, instance, seed) rows."""
+def learn_contexts(candidates: DataFrame, least_known: int = 3, confidence: float = 0.8,
+                   max_rounds: int = 60) -> DataFrame:
+    """The (context) patterns that introduce identifiers, from (context, instance, seed) rows.
+
+    What a pattern introduces is known in the next round, so patterns are only
+    ever added; the search ends when a round adds none.
+    """
     out = run_dir(candidates.sparkSession, "pii_contexts")
     graph = candidates.groupBy("context", "instance").agg(F.max("seed").alias("seed"))
     graph = materialize(graph, f"{out}/graph")
     seeds = graph.filter("seed").select("instance").distinct()
-    known = seeds
-    for i in range(rounds):
+    known, accepted = seeds, 0
+    for i in range(max_rounds):
         scored = graph.join(known.withColumn("is_known", F.lit(1)), "instance", "left")
         patterns = (scored.groupBy("context").agg(F.count("is_known").alias("known"), F.count("*").alias("all"))
                     .filter((F.col("known") >= least_known) & (F.col("known") >= confidence * F.col("all"))))
         patterns = materialize(patterns.select("context"), f"{out}/patterns_{i}")
+        before, accepted = accepted, patterns.count()
+        if accepted == before:
+            return patterns
         known = graph.join(patterns, "context", "left_semi").select("instance").union(seeds).distinct()
-    return patterns
+    raise RuntimeError(f"contexts did not settle in {max_rounds} rounds")
 
 
 def with_personal_data(df: DataFrame, text_col: str, formal_col: str = "formal_spans",
