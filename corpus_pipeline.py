@@ -46,9 +46,12 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Add each text's token ids; the tokenizer file lies in the folder that TOKENIZER_DIR names."""
+    """Add each text's token ids and the text ``decoded`` from them.
+
+    The tokenizer file lies in the folder that TOKENIZER_DIR names.
+    """
     path = os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    return bpe_automaton.encode_documents(docs, "text", path)
+    return bpe_automaton.encode_documents(docs, "text", path, decoded_col="decoded")
 
 
 STAGES = [

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from ledgerloom.llm import bpe_automaton, class_lm, quality, vector_search
 
 ODD = [None, "", " \n\t", "A b\x1cc a", "b B\x0bb", "unseen words only", "a " * 40_000]
@@ -102,6 +103,12 @@ def test_token_ids_match_the_tokenizers_library(spark, tokenizer_path):
         bpe_automaton.encode_documents(encoded, "text", tokenizer_path)
 
 
+def test_pipeline_delivers_decoded_texts(spark):
+    df = spark.createDataFrame([(1, "a bc  é中"), (2, None)], "doc_id long, text string")
+    rows = corpus_pipeline.tokenize(spark, df, "").collect()
+    assert {r.doc_id: r.decoded for r in rows} == {1: "a bc  é中", 2: ""}
+
+
 def test_equal_bytes_and_partial_characters(tokenizer_path):
     tokenizer = bpe_automaton.Tokenizer(json.load(open(tokenizer_path, encoding="utf-8")))
     library = Tokenizer.from_file(tokenizer_path)
