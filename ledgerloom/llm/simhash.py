@@ -252,12 +252,20 @@ def near_duplicates(df: DataFrame, id_col: str, text_col: str, shingle_words: in
 
 def drop_near_duplicates(df: DataFrame, id_col: str, text_col: str, shingle_words: int = 3,
                          max_bits: int = 3) -> DataFrame:
-    """The rows of ``df`` whose id names their group, so that one document of each group stays.
+    """One row of ``df`` for each group of near duplicates: the one with the least id.
 
-    Rows without an id are kept: no group can be named by them.  A row that is
-    repeated with the same id is one document and keeps one of its copies.
+    Of rows with equal ids the first one stays, and a row without an id stays
+    only if its whole group has none.  ``df`` is written once with row numbers,
+    so that exactly the chosen rows are kept.
     """
-    groups = near_duplicates(df, id_col, text_col, shingle_words, max_bits)
-    ids = groups.filter(F.col(id_col) != F.col("component_id")).select(F.col(id_col).alias("_dropped")).distinct()
-    ids = materialize(ids, f"{run_dir(df.sparkSession, 'near_duplicates')}/dropped")
-    return df.join(ids, F.col(id_col) == F.col("_dropped"), "left_anti")
+    if "_row" in (c.lower() for c in df.columns):
+        raise ValueError("the table already has a column _row")
+    out = run_dir(df.sparkSession, "near_duplicates")
+    rows = materialize(df.withColumn("_row", F.monotonically_increasing_id()), f"{out}/rows")
+    groups = near_duplicates(rows, "_row", text_col, shingle_words, max_bits).select("_row", "component_id")
+    groups = materialize(groups, f"{out}/groups")
+    order = F.struct(F.col(id_col).isNull(), F.col(id_col), F.col("_row").alias("row"))
+    kept = (groups.join(rows.select("_row", F.col(id_col)), "_row").groupBy("component_id")
+            .agg(F.min(order).alias("first")).select(F.col("first.row").alias("_row")))
+    dropped = materialize(groups.select("_row").join(kept, "_row", "left_anti"), f"{out}/dropped")
+    return rows.join(dropped, "_row", "left_anti").select(*df.columns)

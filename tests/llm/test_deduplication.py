@@ -80,10 +80,19 @@ def test_one_document_of_each_group_stays(spark):
     rows = [(1, text, "a", None), (2, text, None, "b"), (3, "something else entirely here", "c", "c"),
             (None, "no id at all", "d", "d"), (3, "something else entirely here", "c", "c")]
     kept = simhash.drop_near_duplicates(spark.createDataFrame(rows, ROWS), "doc_id", "text")
-    assert sorted(str(r.doc_id) for r in kept.collect()) == ["1", "3", "3", "None"]
+    assert sorted(str(r.doc_id) for r in kept.collect()) == ["1", "3", "None"]
     assert kept.columns == ["doc_id", "text", "grp", "component"]
 
 
+def test_repeated_and_missing_ids_lose_no_group(spark):
+    """Made-up rows: id 5 stands on two texts, one of them a copy of id 4's; two copies have no id."""
+    texts = [" ".join(f"{c}{i}" for i in range(200)) for c in "abc"]
+    rows = [(4, texts[0], None, None), (5, texts[0], None, None), (5, texts[1], None, None),
+            (None, texts[2], None, None), (None, texts[2], None, None), (None, texts[0], None, None)]
+    kept = simhash.drop_near_duplicates(spark.createDataFrame(rows, ROWS), "doc_id", "text").collect()
+    assert sorted((str(r.doc_id), r.text[0]) for r in kept) == [("4", "a"), ("5", "b"), ("None", "c")]
+
+
 def test_empty_table(spark):
     df = spark.createDataFrame([], ROWS)
     assert simhash.near_duplicates(df, "doc_id", "text").count() == 0
