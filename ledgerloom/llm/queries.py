@@ -13,8 +13,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.llm import (bpe_automaton, class_lm, decontamination, pii, quality, secret_scan, sharding, simhash,
-                            url_filter, vector_search)
+from ledgerloom.llm import (bpe_automaton, class_lm, decontamination, hard_negatives, neighbours, pii, quality,
+                            secret_scan, sharding, simhash, url_filter, vector_search, whitening)
 from ledgerloom.sources.tables import table_path
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -120,3 +120,28 @@ def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The SimHash fingerprint of every document and the group of near duplicates it belongs to."""
     groups = simhash.near_duplicates(_table(spark, tables_dir, "documents"), "doc_id", "text")
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def mined_negatives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hard negatives for every hundredth vector, among vectors of other labels.
+
+    A seventh of the vectors move to the next label first, as noise that the mining has to bear.
+    """
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vectors = _table(spark, tables_dir, "embeddings").withColumn("label", moved)
+    return hard_negatives.hard_negatives(vectors, "vec_id", "embedding", "label", F.col("vec_id") % 100 == 0)
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """About all of the 20 nearest vectors of every twentieth vector, by hashing."""
+    vectors = _table(spark, tables_dir, "embeddings")
+    return neighbours.neighbours(vectors, "vec_id", "embedding", F.col("vec_id") % 20 == 0)
+
+
+def whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every vector on the first four principal components, scaled to unit variance.
+
+    ``deviation`` is null where it is too large for a long.
+    """
+    whitened = whitening.whiten(_table(spark, tables_dir, "embeddings"), "vec_id", "embedding")
+    return whitened.withColumn("deviation", F.col("deviation").try_cast("long"))
