@@ -33,6 +33,8 @@ def _norm(v):
         return v.replace(tzinfo=None)
     if isinstance(v, float) and v == int(v):
         return Decimal(int(v))
+    if isinstance(v, list):
+        return tuple(_norm(x) for x in v)
     return v
 
 
