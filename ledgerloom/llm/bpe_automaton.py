@@ -39,7 +39,9 @@ WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s
 # Cutting a text before a space or line end that something other than white space follows does
 # not change how it splits into words, so the ids of such pieces can be kept and used again.
 _CHUNKS = re.compile(r"[ \n]?\S+(?=[ \n]\S|\Z)|(?s:.(?:(?![ \n]\S).)*)")
-_CACHED = 400_000
+_CACHED = 100_000  # pieces of text in each half of the cache
+_ARCS = 400_000
+_ROWS = 256  # given out at a time
 
 
 def byte_symbols() -> list[str]:
@@ -97,7 +99,7 @@ class TokenAutomaton:
     def arc(self, state: int, token: int) -> bool:
         known = self.arcs.get((state, token))
         if known is None:
-            if len(self.arcs) > 4 * _CACHED:
+            if len(self.arcs) >= _ARCS:
                 self.arcs.clear()
             known = self.arcs[state, token] = self._follows(state, token, len(self.merge))
         return known
@@ -161,17 +163,24 @@ class Tokenizer:
 
 
 class _ChunkIds(dict):
-    """Packed ids by piece of text, bounded in size."""
+    """Packed ids by piece of text, bounded in size.
+
+    When it is full, its pieces become the older half, and those used again come back from there.
+    """
 
     def __init__(self, tokenizer: Tokenizer):
         self.tokenizer = tokenizer
+        self.older: dict[str, bytes] = {}
 
     def __missing__(self, chunk: str) -> bytes:
-        encode = self.tokenizer.automaton.encode
-        ids = [i for word in self.tokenizer.words.findall(chunk) for i in encode(word.encode())]
-        packed = struct.pack(f"<{len(ids)}I", *ids)
+        packed = self.older.get(chunk)
+        if packed is None:
+            encode = self.tokenizer.automaton.encode
+            ids = [i for word in self.tokenizer.words.findall(chunk) for i in encode(word.encode())]
+            packed = struct.pack(f"<{len(ids)}I", *ids)
         if len(chunk) <= 64:
             if len(self) >= _CACHED:
+                self.older = dict(self)
                 self.clear()
             self[chunk] = packed
         return packed
@@ -209,23 +218,24 @@ def encode_documents(df: DataFrame, text_col: str, tokenizer_path: str, ids_col:
     shared = share(df.sparkSession, Tokenizer(load_spec(tokenizer_path)))
     place, schema = df.columns.index(text_col), StructType([*df.schema, *new])
 
+    def columns(tokenizer: Tokenizer, texts: pa.Array) -> list[pa.Array]:
+        packed = [tokenizer.encode(t.as_py() or "") for t in texts]
+        counts = np.fromiter(map(len, packed), np.int64, len(packed)) // 4
+        decoded = map(tokenizer.decode, packed)
+        if digests:
+            return [pa.array(counts), pa.array([hashlib.sha256(ids).hexdigest() for ids in packed], pa.string()),
+                    pa.array([hashlib.sha256(t).hexdigest() for t in decoded], pa.string())]
+        ids = pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(counts)].astype(np.int32)),
+                                       pa.array(np.frombuffer(b"".join(packed), "<i4")))
+        return [ids, pa.array([t.decode() for t in decoded], pa.string())][:len(new)]
+
     def encode(batches):
         tokenizer = shared()
-        for b in batches:
-            columns = [[] for _ in new]
-            for t in b.column(place):
-                ids = tokenizer.encode(t.as_py() or "")
-                if digests:
-                    row = (len(ids) // 4, hashlib.sha256(ids).hexdigest(),
-                           hashlib.sha256(tokenizer.decode(ids)).hexdigest())
-                else:
-                    row = (np.frombuffer(ids, "<u4").astype(np.int32), tokenizer.decode(ids).decode())
-                for column, value in zip(columns, row):
-                    column.append(value)
-            types = {StringType: pa.string(), LongType: pa.int64(),
-                     ArrayType: pa.list_(pa.int32())}
-            made = [pa.array(c, types[type(f.dataType)]) for c, f in zip(columns, new)]
-            yield pa.RecordBatch.from_arrays([*b.columns, *made], names=[f.name for f in schema])
+        for batch in batches:
+            for start in range(0, len(batch), _ROWS):  # ids and decoded texts of a whole batch would take much memory
+                b = batch.slice(start, _ROWS)
+                yield pa.RecordBatch.from_arrays([*b.columns, *columns(tokenizer, b.column(place))],
+                                                 names=[f.name for f in schema])
 
     return df.mapInArrow(encode, schema)
 

@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import sys
 from collections import Counter, defaultdict
+from collections.abc import Callable, Iterator
 from functools import reduce
 
 import numpy as np
@@ -146,19 +147,14 @@ def find_contaminated(df: DataFrame, benchmark: DataFrame, id_col: str, text_col
     nothing; repeated rows are reported each time; a row with a null id is
     reported under null.  Items alike in text are reported each.
     """
-    spark = df.sparkSession
-    items = benchmark.select(F.col(item_id_col).alias("item_id"), F.col(item_text_col).alias("text")).filter(
-        "text is not null")
-    passes = max(1, -(-items.count() // items_per_pass))
-    parts = items.withColumn("_pass", F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)))
     rows = df.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
     id_type = rows.schema["id"].dataType.simpleString()
-    item_type = items.schema["item_id"].dataType.simpleString()
-
-    def search(part: int) -> DataFrame:
-        chosen = [tuple(r) for r in parts.filter(F.col("_pass") == part).select("item_id", "text").collect()]
-        index = share(spark, BenchmarkIndex(chosen, shingle_words, radius))
+    item_type = benchmark.schema[item_id_col].dataType.simpleString()
+    if item_type not in ("string", "bigint"):
+        raise ValueError("item ids must be strings or long integers")
+    item_arrow = pa.string() if item_type == "string" else pa.int64()
 
+    def search(part: DataFrame, index: Callable[[], BenchmarkIndex]) -> DataFrame:
         def find(batches):
             known = index()
             for b in batches:
@@ -170,17 +166,49 @@ def find_contaminated(df: DataFrame, benchmark: DataFrame, id_col: str, text_col
                      pa.array(starts, pa.int64()), pa.array(lengths, pa.int64())],
                     ["id", "item_id", "similarity", "first_word", "n_words"])
 
-        return rows.mapInArrow(find, f"id {id_type}, item_id {item_type}, similarity double, first_word bigint, "
+        return part.mapInArrow(find, f"id {id_type}, item_id {item_type}, similarity double, first_word bigint, "
                                      "n_words bigint")
 
-    item_arrow = pa.string() if item_type == "string" else pa.int64()
-    if item_type not in ("string", "bigint"):
-        raise ValueError("item ids must be strings or long integers")
-    return reduce(DataFrame.union, map(search, range(passes))).withColumnRenamed("id", id_col)
+    found = [written(search(rows, index)) for index, written in _passes(
+        benchmark, item_id_col, item_text_col, shingle_words, radius, items_per_pass)]
+    return reduce(DataFrame.union, found).withColumnRenamed("id", id_col)
+
+
+def _passes(benchmark: DataFrame, item_id_col: str, item_text_col: str, shingle_words: int, radius: int,
+            items_per_pass: int) -> Iterator[tuple[Callable, Callable]]:
+    """For each part of the benchmark, its index for use in tasks and a function for the part's result.
+
+    That function writes the result if there are more parts, so that only one index is in memory at a time.
+    """
+    spark = benchmark.sparkSession
+    items = benchmark.select(F.col(item_id_col).alias("item_id"), F.col(item_text_col).alias("text")).filter(
+        "text is not null")
+    passes = max(1, -(-items.count() // items_per_pass))
+    out = run_dir(spark, "decontamination")
+    for part in range(passes):
+        chosen = items.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == part).collect()
+        index = share(spark, BenchmarkIndex([tuple(r) for r in chosen], shingle_words, radius))
+        yield index, (lambda df, part=part: materialize(df, f"{out}/{part}") if passes > 1 else df)
+
+
+def drop_contaminated(df: DataFrame, benchmark: DataFrame, text_col: str, item_id_col: str = "item_id",
+                      item_text_col: str = "text", shingle_words: int = 5, similarity: float = 0.8,
+                      radius: int = 20, items_per_pass: int = 20_000) -> DataFrame:
+    """The rows of ``df`` whose text holds no benchmark item; the options are those of ``find_contaminated``.
+
+    Every row is judged by its own text, whatever its id is and however often
+    it occurs.  All columns stay as they are.
+    """
+    place = df.columns.index(text_col)
+
+    def clean(part: DataFrame, index: Callable[[], BenchmarkIndex]) -> DataFrame:
+        def keep(batches):
+            known = index()
+            for b in batches:
+                yield b.filter(pa.array([not known.find(t.as_py(), similarity) for t in b.column(place)], pa.bool_()))
 
+        return part.mapInArrow(keep, part.schema)
 
-def drop_contaminated(df: DataFrame, benchmark: DataFrame, id_col: str, text_col: str, **options) -> DataFrame:
-    """The rows of ``df`` that hold no benchmark item; ``options`` as in ``find_contaminated``.  Null ids are kept."""
-    found = find_contaminated(df, benchmark, id_col, text_col, **options).select(F.col(id_col).alias("_held")).distinct()
-    held = materialize(found, f"{run_dir(df.sparkSession, 'decontamination')}/held")
-    return df.join(held, F.col(id_col) == F.col("_held"), "left_anti")
+    for index, written in _passes(benchmark, item_id_col, item_text_col, shingle_words, radius, items_per_pass):
+        df = written(clean(df, index))
+    return df

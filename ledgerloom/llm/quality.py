@@ -144,7 +144,12 @@ def fit_quality(df: DataFrame, labels: DataFrame, id_col: str, text_col: str, la
 
 
 def score_quality(df: DataFrame, text_col: str, model: QualityModel, score_col: str = "score"):
-    """``df`` with the probability that each whole text is good; null and empty texts are scored too."""
+    """``df`` with the probability that each whole text is good; null and empty texts are scored too.
+
+    A column that already has the name ``score_col`` is an error.
+    """
+    if score_col.lower() in (c.lower() for c in df.columns):
+        raise ValueError(f"the table already has a column {score_col}")
     shared = share(df.sparkSession, model)
 
     @F.pandas_udf("double")

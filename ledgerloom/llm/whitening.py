@@ -175,8 +175,8 @@ def whiten(df: DataFrame, id_col: str, vector_col: str, components: int = 4, sca
         pairs = [F.abs(F.covar_pop(F.col("whitened")[a], F.col("whitened")[b]) - (1.0 if a == b else 0.0))
                  for a in used for b in used if a <= b]
         error = projected(fit.select(F.lit(0).alias("id"), "vector"), "int").agg(F.greatest(*pairs, F.lit(0.0))).first()[0]
-    shares = F.array(*[F.lit(float(x)) for x in explained])
-    flags = F.array(*[F.lit(bool(x)) for x in scaled])
+    shares = F.array(*[F.lit(float(x)) for x in explained]).cast("array<double>")
+    flags = F.array(*[F.lit(bool(x)) for x in scaled]).cast("array<boolean>")
     out = projected(rows, id_type).select("id", "deviation", F.posexplode("whitened").alias("at", "value"))
     return out.select(F.col("id").alias(id_col), (F.col("at") + 1).alias("component"), F.lit(n).cast("long").alias("n"),
                       "deviation", F.when(flags[F.col("at")], F.col("value")).alias("whitened"),

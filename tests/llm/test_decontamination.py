@@ -34,14 +34,24 @@ def test_finds_what_a_full_search_finds(spark):
              (202, (items[3][1] + " ") * 300, "x")]
     df = spark.createDataFrame(docs, "doc_id long, text string, similarity string")
     benchmark = spark.createDataFrame(items, "item_id long, text string")
-    expected = Counter((i, item) for i, text, _ in docs for item, t in items if brute(text, t) >= 0.8)
+    held = [(n, item) for n, (_, text, _) in enumerate(docs) for item, t in items if brute(text, t) >= 0.8]
+    expected = Counter((docs[n][0], item) for n, item in held)
     found = d.find_contaminated(df, benchmark, "doc_id", "text")
     assert Counter((r.doc_id, r.item_id) for r in found.collect()) == expected
     in_parts = d.find_contaminated(df, benchmark, "doc_id", "text", items_per_pass=9)
     assert Counter((r.doc_id, r.item_id) for r in in_parts.collect()) == expected
-    kept = d.drop_contaminated(df, benchmark, "doc_id", "text").collect()
-    held = {i for i, _ in expected if i is not None}
-    assert Counter(r.doc_id for r in kept) == Counter(i for i, *_ in docs if i not in held)
+    clean = Counter(doc for n, doc in enumerate(docs) if n not in {n for n, _ in held})
+    for options in ({}, {"items_per_pass": 9}):
+        assert Counter(tuple(r) for r in d.drop_contaminated(df, benchmark, "text", **options).collect()) == clean
+
+
+def test_each_row_is_judged_by_its_own_text(spark):
+    """A clean row keeps its place beside a contaminated one of its id, and a missing id hides nothing."""
+    item = "the quick brown fox jumps over the lazy dog again today"
+    rows = [(1, item, 1), (1, "a clean text that holds nothing of the kind at all", 2), (None, item, 3), (None, None, 4)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, _held int")
+    benchmark = spark.createDataFrame([(5, item)], "item_id long, text string")
+    assert sorted(r._held for r in d.drop_contaminated(df, benchmark, "text").collect()) == [2, 4]
 
 
 def test_empty_tables(spark):
