@@ -37,7 +37,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that hold an item of the evaluation benchmark."""
     benchmark = spark.read.parquet(table_path(tables_dir, "benchmark"))
-    return decontamination.drop_contaminated(docs, benchmark, "doc_id", "text")
+    return decontamination.drop_contaminated(docs, benchmark, "text")
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
