@@ -21,6 +21,7 @@ from ledgerloom.plans import drivers_run, exports, statement_folder, voucher_loa
 from ledgerloom.plans import ledger_load as plan_ledger_load
 from ledgerloom.plans import report_export as plan_report_export
 from ledgerloom.plans import report_pack as plan_report_pack
+from ledgerloom.plans import rollup as plan_rollup
 from ledgerloom.sinks.tables import materialize, write_table
 from ledgerloom.sinks.workspace import run_dir
 from ledgerloom.sources.tables import read_table, read_tables
@@ -381,6 +382,12 @@ def ledger_load(spark, tables_dir):
                                         _t(spark, tables_dir, "ledger_accounts"), run_dir(spark, "ledger_load"))
 
 
+def ledger_rollup(spark, tables_dir):
+    out = run_dir(spark, "ledger_rollup")
+    plan_rollup.merge_into_rollup(_t(spark, tables_dir, "journal_lines"), out, 0)
+    return plan_rollup.publish_rollup(spark, _t(spark, tables_dir, "ledger_accounts"), out)
+
+
 def report_pack(spark, tables_dir, names=None, fmt="parquet"):
     return plan_report_pack.run_report_pack(spark, _lines(spark, tables_dir), _summary(spark, tables_dir),
                                             _t(spark, tables_dir, "ledger_accounts"), run_dir(spark, "report_pack"),

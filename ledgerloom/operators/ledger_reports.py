@@ -111,12 +111,23 @@ def account_type_breakdown(lines: DataFrame, accounts: DataFrame) -> DataFrame:
     return g.withColumn("net_amount", money(F.col("total_credit") - F.col("total_debit")))
 
 
+def _posted(lines: DataFrame, side: str) -> DataFrame:
+    """Lines with a positive amount on one side, each counting once."""
+    return _period(lines.filter(F.col(side) > 0)).select(
+        BY, "account_code", "account_name", "month", "period", F.lit(1).alias("n"), F.col(side).alias("amount"))
+
+
 def top_expense_accounts(lines: DataFrame, accounts: DataFrame) -> DataFrame:
     """Expense accounts per book by total debit, with share of the book's expense and mean line."""
+    return expense_shares(_posted(lines, "debit"), accounts)
+
+
+def expense_shares(posted: DataFrame, accounts: DataFrame) -> DataFrame:
+    """``top_expense_accounts`` from positive debits, each row standing for ``n`` lines of ``amount`` together."""
     chart = _chart(accounts, "account_type", "category").filter(F.col("account_type") == "Expense")
-    j = lines.filter(F.col("debit") > 0).join(chart, "account_code", "inner")
+    j = posted.join(chart, "account_code", "inner")
     g = j.groupBy(BY, "account_name", "category").agg(
-        _sum("debit").alias("total_expense"), F.count(F.lit(1)).alias("_n"))
+        _sum("amount").alias("total_expense"), F.sum("n").alias("_n"))
     book_total = F.sum("total_expense").over(Window.partitionBy(BY))
     return g.select(
         BY, "account_name", "category", "total_expense",
@@ -127,11 +138,16 @@ def top_expense_accounts(lines: DataFrame, accounts: DataFrame) -> DataFrame:
 
 def revenue_sources(lines: DataFrame, accounts: DataFrame) -> DataFrame:
     """Income accounts per book by total credit, with share, mean line and months active."""
+    return revenue_shares(_posted(lines, "credit"), accounts)
+
+
+def revenue_shares(posted: DataFrame, accounts: DataFrame) -> DataFrame:
+    """``revenue_sources`` from positive credits, each row standing for ``n`` lines of ``amount`` together."""
     chart = _chart(accounts, "account_type").filter(F.col("account_type") == "Income")
-    j = _period(lines.filter(F.col("credit") > 0).join(chart, "account_code", "inner"))
+    j = posted.join(chart, "account_code", "inner")
     g = j.groupBy(BY, "account_name").agg(
-        _sum("credit").alias("total_revenue"),
-        F.count(F.lit(1)).alias("_n"),
+        _sum("amount").alias("total_revenue"),
+        F.sum("n").alias("_n"),
         F.min("month").alias("_first_label"),
         F.max("month").alias("_last_label"),
         F.min("period").alias("first_period"),
@@ -147,18 +163,18 @@ def revenue_sources(lines: DataFrame, accounts: DataFrame) -> DataFrame:
     )
 
 
-def _voucher_aggs():
+def _valued(lines: DataFrame, *keys: str) -> DataFrame:
     value = F.when(F.col("debit") > 0, F.col("debit")).when(F.col("credit") > 0, F.col("credit"))
-    return [
-        F.count(F.lit(1)).alias("transaction_count"),
-        _sum("debit").alias("total_debit"),
-        _sum("credit").alias("total_credit"),
-        F.sum(value).alias("_value_sum"),
-        F.count(value).alias("_value_n"),
-    ]
+    return _zero(lines).select(*keys, F.lit(1).alias("n"), "debit", "credit", value.alias("value"),
+                               value.isNotNull().cast("int").alias("n_valued"))
 
 
-def _voucher_select(g: DataFrame, keys: list[str], share_by: list[str]) -> DataFrame:
+def voucher_shares(valued: DataFrame, share_by: list[str]) -> DataFrame:
+    """Voucher analysis of rows that each stand for ``n`` lines, ``n_valued`` of them with a value."""
+    keys = [*share_by, "voucher_type"]
+    g = valued.groupBy(*keys).agg(
+        F.sum("n").alias("transaction_count"), _sum("debit").alias("total_debit"), _sum("credit").alias("total_credit"),
+        F.sum("value").alias("_value_sum"), F.sum("n_valued").alias("_value_n"))
     share = F.sum("transaction_count").over(Window.partitionBy(*share_by))
     return g.select(
         *keys, "transaction_count", "total_debit", "total_credit",
@@ -169,14 +185,12 @@ def _voucher_select(g: DataFrame, keys: list[str], share_by: list[str]) -> DataF
 
 def voucher_analysis(lines: DataFrame) -> DataFrame:
     """Per book and voucher type: lines, totals, mean line value and share of the book's lines."""
-    g = _zero(lines).groupBy(BY, "voucher_type").agg(*_voucher_aggs())
-    return _voucher_select(g, [BY, "voucher_type"], [BY])
+    return voucher_shares(_valued(lines, BY, "voucher_type"), [BY])
 
 
 def voucher_mix_by_month(lines: DataFrame) -> DataFrame:
     """Voucher analysis per book and accounting month."""
-    g = _period(_zero(lines)).groupBy(BY, "period", "voucher_type").agg(*_voucher_aggs())
-    return _voucher_select(g, [BY, "period", "voucher_type"], [BY, "period"])
+    return voucher_shares(_valued(_period(lines), BY, "period", "voucher_type"), [BY, "period"])
 
 
 # Expense accounts shown side by side in the expense pivot: output column and

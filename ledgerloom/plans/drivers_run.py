@@ -31,4 +31,5 @@ def drivers_report_run(spark: SparkSession, drivers: DataFrame, rules: DataFrame
     """Build the tables, run the reports over them and return the report manifest."""
     built = build_books(spark, drivers, rules, accounts, books, out_dir)
     lines = posting.ledger_as_journal(built["transactions"])
-    return run_report_pack(spark, lines, built["monthly_summary"], built["accounts"], f"{out_dir}/reports", names)
+    return run_report_pack(spark, lines, built["monthly_summary"], built["accounts"], f"{out_dir}/reports", names,
+                           is_written=True)

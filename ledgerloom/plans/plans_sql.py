@@ -1,5 +1,5 @@
-"""Reference SQL (DuckDB) for the loads: the current ledger conformed to the chart, and the
-ledger posted from drivers."""
+"""Reference SQL (DuckDB) for the loads: the current ledger conformed to the chart, its roll-up, and
+the ledger posted from drivers."""
 
 from ledgerloom.functions.sqltext import CURRENT_LINES, money, period
 from ledgerloom.operators.posting_sql import POSTED_JOURNAL
@@ -19,3 +19,14 @@ SELECT p.book_id, row_number() OVER (PARTITION BY p.book_id ORDER BY p.period, p
        p.txn_date, p.month, p.year, p.account_code, a.account_name, p.txn_type, p.debit, p.credit, p.description,
        p.voucher_type
 FROM p LEFT JOIN ledger_accounts a ON a.account_code = p.account_code"""
+
+LEDGER_ROLLUP = f"""WITH {CURRENT_LINES}, valued AS (
+  SELECT *, {period('month', 'year')} AS period,
+         CASE WHEN debit > 0 THEN debit WHEN credit > 0 THEN credit END AS value FROM current_lines)
+SELECT book_id, period, account_code, account_name, txn_type, voucher_type, count(*) AS n_lines,
+       {money('sum(COALESCE(debit, 0))')} AS total_debit, {money('sum(COALESCE(credit, 0))')} AS total_credit,
+       count(*) FILTER (debit > 0) AS n_debits, {money('COALESCE(sum(debit) FILTER (debit > 0), 0)')} AS positive_debit,
+       count(*) FILTER (credit > 0) AS n_credits,
+       {money('COALESCE(sum(credit) FILTER (credit > 0), 0)')} AS positive_credit,
+       count(value) AS n_valued, {money('COALESCE(sum(value), 0)')} AS total_value
+FROM valued GROUP BY ALL"""

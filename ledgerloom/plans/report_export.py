@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from ledgerloom.plans.report_pack import REPORTS, chosen_reports, lines_for
+from ledgerloom.plans.report_pack import REPORTS, chosen_reports, shared_inputs
 from ledgerloom.sinks.tables import materialize, read_back, write_table
 
 # Reading order of each report within a book; "-" means descending.
@@ -68,10 +68,10 @@ def export_reports(spark: SparkSession, current: DataFrame, summary: DataFrame,
     Read in name order, a report's files give each book's rows in reading order.
     """
     chosen = chosen_reports(names)
-    lines = lines_for(chosen, current, f"{out_dir}/_current_lines")
+    lines, rollup = shared_inputs(chosen, current, out_dir)
 
     def export(name: str) -> None:
-        report = REPORTS[name](lines, summary, chart)
+        report = REPORTS[name](lines, rollup, summary, chart)
         rows = materialize(numbered(report, READING_ORDER[name], f"{out_dir}/_ranges/{name}"),
                            f"{out_dir}/_numbered/{name}")
         ordered = rows.repartitionByRange("book_id", "row_no").sortWithinPartitions("book_id", "row_no")

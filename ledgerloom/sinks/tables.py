@@ -35,3 +35,10 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` and return the written table, cutting its lineage."""
     write_table(df, path)
     return read_back(df.sparkSession, path, schema=df.schema)
+
+
+def written_numbers(spark: SparkSession, path: str, name: str) -> list[int]:
+    """The numbers of all complete ``<name>=<number>`` tables in a folder, in order."""
+    pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/{name}=*/_SUCCESS")
+    found = pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern) or []
+    return sorted(int(f.getPath().getParent().getName().split("=")[1]) for f in found)

@@ -17,6 +17,7 @@ from ledgerloom import jobs
 from ledgerloom.functions.sqltext import CURRENT_LINES
 from ledgerloom.operators import sampling
 from ledgerloom.operators.current import current_lines
+from ledgerloom.operators.rollup import roll_up
 from ledgerloom.plans.report_pack import REPORTS, chosen_reports, run_report_pack
 from ledgerloom.plans.upsert import merge_batch, read_ledger
 from ledgerloom.sinks.workbook import build_workbooks
@@ -125,7 +126,7 @@ def test_report_pack_manifest_counts_each_report(spark, scratch_dir):
     m = {r.report: r.n_rows for r in
          run_report_pack(spark, lines, summary, chart, scratch_dir, ["tax_provision", "monthly_pnl",
                                                                      "tax_provision"], fmt="csv").collect()}
-    assert m == {"tax_provision": REPORTS["tax_provision"](lines, summary, chart).count(),
+    assert m == {"tax_provision": REPORTS["tax_provision"](lines, roll_up(lines), summary, chart).count(),
                  "monthly_pnl": summary.count()}
     assert os.path.isdir(f"{scratch_dir}/tax_provision")
     try:
