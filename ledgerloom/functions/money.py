@@ -62,6 +62,11 @@ def parse_amount(text: Column) -> Column:
     return F.coalesce(F.when(s.rlike(PLAIN_NUMBER), parsed), F.lit(0).cast(MONEY_TYPE))
 
 
+def is_too_large(text: Column) -> Column:
+    """True when a plain number doesn't fit the money type."""
+    return F.regexp_replace(strip(text), "_", "").try_cast(MONEY_TYPE).isNull()
+
+
 def standardize_amount_text(text: Column) -> Column:
     """Rewrite formatted currency text as a plain number where possible.
 

@@ -70,3 +70,24 @@ def test_folder_of_statements(spark, tmp_path):
     assert {r.path for r in spark.read.parquet(f"{out}/not_in_summary").collect()} == set(files) - {next(iter(files))}
     with pytest.raises(Exception, match="PATH_NOT_FOUND"):
         convert_folder(spark, str(tmp_path / "missing"), out)
+
+
+def test_no_statement_is_lost(spark, tmp_path):
+    """Names that differ by their folders only, a label that names no month, and an amount beyond the money type."""
+    def text(label, amount):
+        return (f"<ENVELOPE><DSPPERIOD>{label}</DSPPERIOD><DSPACCINFO><DSPDRAMTA>{amount}</DSPDRAMTA></DSPACCINFO>"
+                "</ENVELOPE>")
+
+    files = {"e/B1/FY2023/a/b.xml": text("May", "1"), "e/B1/FY2023/a__b.xml": text("June", "1e20"),
+             "e/B1/FY2023/c.xml": text("Opening", "2")}
+    folder = tmp_path / "year's end"
+    for name, content in files.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_text(content, encoding="utf-8")
+    out = str(tmp_path / "out")
+    assert {r.path for r in convert_folder(spark, str(folder), out).collect()} == set(files)
+    books = [p[len(f"{out}/workbooks/"):] for p in glob.glob(f"{out}/workbooks/**/*.xlsx", recursive=True)]
+    assert sorted(books) == sorted(f"{name}.xlsx" for name in files)
+    assert [r.path for r in spark.read.parquet(f"{out}/not_in_summary").collect()] == ["e/B1/FY2023/c.xml"]
+    assert [tuple(r) for r in spark.read.parquet(f"{out}/too_large").collect()] == [
+        ("e/B1/FY2023/a__b.xml", 1, "debit_amount", "1e20")]
