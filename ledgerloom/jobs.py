@@ -17,7 +17,7 @@ from ledgerloom.operators import audit, consolidation, ledger_reports as lr, pla
 from ledgerloom.operators import vouchers
 from ledgerloom.operators import summary_reports as sr
 from ledgerloom.operators.current import current_lines, latest_drivers
-from ledgerloom.plans import drivers_run, exports, statement_folder, voucher_load, year_close
+from ledgerloom.plans import drivers_run, exports, restatements, statement_folder, voucher_load, year_close
 from ledgerloom.plans import ledger_load as plan_ledger_load
 from ledgerloom.plans import report_export as plan_report_export
 from ledgerloom.plans import report_pack as plan_report_pack
@@ -388,6 +388,11 @@ def ledger_rollup(spark, tables_dir):
     return plan_rollup.publish_rollup(spark, _t(spark, tables_dir, "ledger_accounts"), out)
 
 
+def ledger_restatements(spark, tables_dir):
+    return restatements.load_months(_t(spark, tables_dir, "journal_lines"), _t(spark, tables_dir, "books"),
+                                    run_dir(spark, "ledger_restatements"))
+
+
 def report_pack(spark, tables_dir, names=None, fmt="parquet"):
     return plan_report_pack.run_report_pack(spark, _lines(spark, tables_dir), _summary(spark, tables_dir),
                                             _t(spark, tables_dir, "ledger_accounts"), run_dir(spark, "report_pack"),
