@@ -22,6 +22,7 @@ from ledgerloom.plans import ledger_load as plan_ledger_load
 from ledgerloom.plans import report_export as plan_report_export
 from ledgerloom.plans import report_pack as plan_report_pack
 from ledgerloom.plans import rollup as plan_rollup
+from ledgerloom.plans.ledger_workbooks import export_ledger_workbooks
 from ledgerloom.sinks.tables import materialize, write_table
 from ledgerloom.sinks.workspace import run_dir
 from ledgerloom.sources.tables import read_table, read_tables
@@ -393,6 +394,10 @@ def ledger_restatements(spark, tables_dir):
                                     run_dir(spark, "ledger_restatements"))
 
 
+def ledger_workbooks(spark, tables_dir):
+    return export_ledger_workbooks(_lines(spark, tables_dir), run_dir(spark, "ledger_workbooks"))
+
+
 def report_pack(spark, tables_dir, names=None, fmt="parquet"):
     return plan_report_pack.run_report_pack(spark, _lines(spark, tables_dir), _summary(spark, tables_dir),
                                             _t(spark, tables_dir, "ledger_accounts"), run_dir(spark, "report_pack"),

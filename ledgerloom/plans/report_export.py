@@ -37,16 +37,16 @@ READING_ORDER = {
 }
 
 
-def numbered(report: DataFrame, order: list[str], work_dir: str) -> DataFrame:
-    """Add ``row_no``, from 1 within each book in the given order."""
+def numbered(report: DataFrame, order: list[str], work_dir: str, within: tuple[str, ...] = ("book_id",)) -> DataFrame:
+    """Add ``row_no``, from 1 within each book (or each value of ``within``) in the given order."""
     by = [F.desc(c[1:]) if c.startswith("-") else F.asc(c) for c in order]
-    ranged = report.repartitionByRange("book_id", *by).withColumn("_range", F.spark_partition_id())
+    ranged = report.repartitionByRange(*within, *by).withColumn("_range", F.spark_partition_id())
     ranged = materialize(ranged, work_dir)
-    before = Window.partitionBy("book_id").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = ranged.groupBy("book_id", "_range").agg(F.count(F.lit(1)).alias("_n")).select(
-        "book_id", "_range", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
-    place = F.row_number().over(Window.partitionBy("book_id", "_range").orderBy(*(by or ["book_id"])))
-    return ranged.withColumn("_place", place).join(offsets, ["book_id", "_range"]).select(
+    before = Window.partitionBy(*within).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = ranged.groupBy(*within, "_range").agg(F.count(F.lit(1)).alias("_n")).select(
+        *within, "_range", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
+    place = F.row_number().over(Window.partitionBy(*within, "_range").orderBy(*(by or within)))
+    return ranged.withColumn("_place", place).join(offsets, [*within, "_range"]).select(
         *report.columns, (F.col("_place") + F.col("_before")).alias("row_no"))
 
 
