@@ -16,8 +16,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.money import zero_if_null
-from ledgerloom.functions.periods import period_of
 
 
 def latest_per_key(df: DataFrame, keys: list[str], order: list) -> DataFrame:
@@ -31,16 +29,6 @@ def current_lines(journal: DataFrame) -> DataFrame:
     return latest_per_key(journal, ["txn_id"], [F.desc("revision")])
 
 
-def with_amounts(lines: DataFrame) -> DataFrame:
-    """Read null debit and credit as 0.00."""
-    return lines.withColumns({"debit": zero_if_null("debit"), "credit": zero_if_null("credit")})
-
-
-def with_period(df: DataFrame) -> DataFrame:
-    """Add ``period``, the first day of the month named by month and year."""
-    return df.withColumn("period", period_of("month", "year"))
-
-
 def latest_drivers(drivers: DataFrame) -> DataFrame:
     """Per (book_id, period) the row with the latest loaded_at; copies count once."""
     return latest_per_key(drivers, ["book_id", "period"], [F.desc("loaded_at")])

@@ -5,12 +5,14 @@ from __future__ import annotations
 import glob
 import os
 
+import pytest
 from compare import data_dir, rows_of
 from pyspark.sql import functions as F
 
 from ledgerloom.__main__ import job_names, main
 from ledgerloom.functions.money import strip
 from ledgerloom.operators.current import current_lines
+from ledgerloom.operators.posting import ledger_from_drivers
 from ledgerloom.plans.ledger_load import load_ledger
 from ledgerloom.sources.tables import read_table
 
@@ -57,3 +59,10 @@ def test_drivers_report_run_builds_tables_and_reports_all_sixteen(spark, scratch
     assert counts == {"transactions": months * t["posting_rules"].count(), "monthly_summary": months,
                       "accounts": t["ledger_accounts"].count()}
     assert all(os.path.isdir(f"{scratch_dir}/reports/{n}") for n in REPORTS)
+
+
+def test_posting_to_an_unknown_account_fails(spark):
+    d = data_dir("sf0.001")
+    drivers, rules, chart = (read_table(spark, d, n) for n in ("period_drivers", "posting_rules", "ledger_accounts"))
+    with pytest.raises(Exception, match="posting rule account not in chart: 4001"):
+        ledger_from_drivers(drivers, rules, chart.filter("account_code <> '4001'")).collect()
