@@ -57,11 +57,11 @@ class Node:
             self.children = [Node(vectors, order[i:i + _LEAF]) for i in range(0, len(order), _LEAF)]
 
 
-def top_scores(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids: np.ndarray,
+def top_scores(queries: np.ndarray, query_rows: np.ndarray, vectors: np.ndarray, rows: np.ndarray, ids: np.ndarray,
                k: int) -> tuple[np.ndarray, np.ndarray]:
-    """For each query the k best (score, id) among vectors of another id; unused places have id -1."""
+    """For each query the k best (score, id) among vectors of another row; unused places have the score -inf."""
     scores = np.full((len(queries), k), -np.inf)
-    found = np.full((len(queries), k), -1, np.int64)
+    found = np.zeros((len(queries), k), np.int64)
 
     def visit(q: Node, r: Node) -> None:
         bound = float(q.centre @ r.centre) + q.radius * r.norm + r.radius * q.norm + q.radius * r.radius
@@ -76,7 +76,7 @@ def top_scores(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray,
                 visit(q, child)
         else:
             products = queries[q.members] @ vectors[r.members].T
-            products[query_ids[q.members][:, None] == ids[r.members][None, :]] = -np.inf
+            products[query_rows[q.members][:, None] == rows[r.members][None, :]] = -np.inf
             for i, row in zip(q.members, products):
                 good = np.flatnonzero((row >= scores[i, -1]) & (row > -np.inf))
                 if len(good):
@@ -104,34 +104,37 @@ def top_k(df: DataFrame, id_col: str, vector_col: str, is_query, k: int = 20, sc
     hold null or non-finite components, take no part, nor do rows without an
     id; vectors of different lengths score over the components that both have.
     Fewer candidates than ``k`` give fewer rows.  Scores are exact while they
-    stay below 2**53.  Of rows repeated with the same id each is a candidate.
+    stay below 2**53.  Rows repeated with the same id each ask and are each a
+    candidate, also for one another.
     """
     spark = df.sparkSession
-    rows = df.select(F.col(id_col).cast("long").alias("id"), quantized(F.col(vector_col), scale).alias("vector"),
+    rows = df.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).cast("long").alias("id"),
+                     quantized(F.col(vector_col), scale).alias("vector"),
                      F.coalesce(is_query, F.lit(False)).alias("asks")).filter("id is not null and vector is not null")
     rows = materialize(rows, f"{run_dir(spark, 'vector_search')}/vectors")
     sizes = rows.agg(F.count("*").alias("n"), F.count_if("asks").alias("asking")).first()
     candidate_blocks, query_blocks = max(1, -(-sizes.n // block)), max(1, -(-sizes.asking // block))
-    at = F.pmod(F.xxhash64(F.lit(3), "id"), F.lit(candidate_blocks if candidate_blocks else 1)).cast("int")
-    asks_at = F.pmod(F.xxhash64(F.lit(4), "id"), F.lit(query_blocks)).cast("int")
+    at = F.pmod(F.xxhash64(F.lit(3), "row"), F.lit(candidate_blocks)).cast("int")
+    asks_at = F.pmod(F.xxhash64(F.lit(4), "row"), F.lit(query_blocks)).cast("int")
     every = F.sequence(F.lit(0), F.lit(query_blocks - 1))
-    candidates = rows.select(at.alias("c"), F.explode(every).alias("q"), F.lit(False).alias("asks"), "id", "vector")
+    candidates = rows.select(at.alias("c"), F.explode(every).alias("q"), F.lit(False).alias("asks"), "row", "id", "vector")
     every = F.sequence(F.lit(0), F.lit(candidate_blocks - 1))
-    queries = rows.filter("asks").dropDuplicates(["id"]).select(
-        F.explode(every).alias("c"), asks_at.alias("q"), F.lit(True).alias("asks"), "id", "vector")
+    queries = rows.filter("asks").select(
+        F.explode(every).alias("c"), asks_at.alias("q"), F.lit(True).alias("asks"), "row", "id", "vector")
 
     def search(table: pa.Table) -> pa.Table:
-        ids, asks = table["id"].to_numpy(), table["asks"].to_numpy()
+        row, ids, asks = table["row"].to_numpy(), table["id"].to_numpy(), table["asks"].to_numpy()
         values = table["vector"].combine_chunks()
         lengths = np.diff(values.offsets.to_numpy())
         matrix = np.zeros((len(ids), int(lengths.max(initial=0))))
         matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = values.flatten().to_numpy()
-        scores, found = top_scores(matrix[asks], ids[asks], matrix[~asks], ids[~asks], k)
-        query, place = np.nonzero(found >= 0) if k else ([], [])
-        return pa.table({"query_id": ids[asks][query], "id": found[query, place],
+        scores, found = top_scores(matrix[asks], row[asks], matrix[~asks], row[~asks], ids[~asks], k)
+        query, place = np.nonzero(scores > -np.inf)
+        return pa.table({"query_row": row[asks][query], "query_id": ids[asks][query], "id": found[query, place],
                          "score": scores[query, place].astype(np.int64)})
 
-    found = candidates.union(queries).groupBy("c", "q").applyInArrow(search, "query_id bigint, id bigint, score bigint")
-    best = W.partitionBy("query_id").orderBy(F.desc("score"), "id")
+    found = candidates.union(queries).groupBy("c", "q").applyInArrow(
+        search, "query_row bigint, query_id bigint, id bigint, score bigint")
+    best = W.partitionBy("query_row").orderBy(F.desc("score"), "id")
     return (found.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k)
             .select("query_id", "rank", F.col("id").alias(id_col), "score"))

@@ -144,3 +144,11 @@ def test_few_vectors(spark):
     asks = F.col("vec_id") % 20 == 0
     assert [tuple(r) for r in vector_search.top_k(df, "vec_id", "embedding", asks).collect()] == [(0, 1, 7, 64 * 32)]
     assert vector_search.top_k(df.limit(0), "vec_id", "embedding", asks).count() == 0
+
+
+def test_rows_of_one_id_are_candidates_for_each_other(spark):
+    rows = [(0, [1.0]), (0, [0.5]), (7, [-0.25])]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = vector_search.top_k(df, "vec_id", "embedding", F.col("vec_id") % 20 == 0).collect()
+    assert sorted(tuple(r) for r in found) == sorted([
+        (0, 1, 0, 64 * 32), (0, 2, 7, -64 * 16), (0, 1, 0, 64 * 32), (0, 2, 7, -32 * 16)])
