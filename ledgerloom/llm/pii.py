@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.spans import SPANS, count_of, listed, masked, matches, spans
+from ledgerloom.llm.spans import SPANS, bound, count_of, listed, masked, matches, replaced, spans, with_cuts
 from ledgerloom.sinks.tables import materialize
 from ledgerloom.sinks.workspace import run_dir
 
@@ -28,10 +28,10 @@ CARD = r"(?<![0-9])(?<![0-9][ -])[0-9](?:[ -]?+[0-9]){15,}+"
 PHONE = r"\+[0-9][ ().0-9-]+[0-9]"
 _UP_TO_255 = r"0*(?:[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])"
 
-# A word that holds a digit may be an identifier.
-_CANDIDATE = r"(?<!\S)[^\s0-9]*+[0-9]\S*+"
 # Stands for each character of an identifier of known form, so that it reads as one word without digits.
 _BLANK = "\ufffc"
+# A word that holds a digit may be an identifier; one that holds a blank has one of known form.
+_CANDIDATE = rf"(?<!\S)[^\s0-9{_BLANK}]*+[0-9{_BLANK}]\S*+"
 
 
 def _luhn(hit: Column) -> Column:
@@ -59,51 +59,47 @@ def formal_spans(text: Column) -> Column:
                     spans("card", text, CARD, _luhn), spans("phone", text, PHONE, _phone_digits))
 
 
-def _blanked(text: Column, found: Column) -> Column:
-    """``text`` with every character of the spans replaced, at its old length."""
-    ordered = F.sort_array(F.transform(found, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"))))
-
-    def blank(state: Column, s: Column) -> Column:
-        start, end = F.greatest(state["at"], s["start"]), F.greatest(state["at"], s["end"])
-        return F.struct(end.alias("at"), F.concat(
-            state["done"], F.substring(text, state["at"] + 1, start - state["at"]),
-            F.repeat(F.lit(_BLANK), end - start)).alias("done"))
-
-    first = F.struct(F.lit(0).alias("at"), F.lit("").alias("done"))
-    whole = F.aggregate(ordered, first, blank, lambda s: F.concat(s["done"], F.substring(text, s["at"] + 1, 2**31 - 1)))
-    return F.when(F.size(found) > 0, whole).otherwise(text)
-
-
 def _candidates(df: DataFrame, text_col: str) -> DataFrame:
     """(text_key, context, instance, start, end, seed): where identifiers are or may be, and the two words before.
 
-    Seeds are the identifiers of known form, each whole; the others are words
-    with a digit outside of them.  Contexts are lower-cased, and "#" stands for
+    Seeds are the identifiers of known form, each whole (touching ones count
+    as one); the others are words with a digit outside of them.  The two words
+    may lie any distance before.  Contexts are lower-cased, and "#" stands for
     a word that holds a digit or an identifier of known form.
     """
     text = F.col(text_col).cast("string")
-    rows = df.select(text.alias("text"), formal_spans(text).alias("formal"))
-    rows = rows.select("text", "formal", _blanked(F.col("text"), F.col("formal")).alias("blanked"))
-
-    def item(start: Column, end: Column, instance: Column, seed: bool) -> Column:
-        before = F.substring("blanked", F.greatest(start - 200, F.lit(0)) + 1, F.least(start, F.lit(200)))
-        return F.struct(before.alias("before"), instance.alias("instance"), start.alias("start"), end.alias("end"),
-                        F.lit(seed).alias("seed"))
-
-    def word(m: Column) -> Column:
-        trimmed = F.regexp_replace(m["text"], r"^[^\p{L}0-9+]++|[^\p{L}0-9]++$", "")
-        start = m["start"] + F.length(F.regexp_extract(m["text"], r"^[^\p{L}0-9+]*+", 0))
-        return item(start, start + F.length(trimmed), trimmed, False)
-
-    seeds = F.transform("formal", lambda s: item(
-        s["start"], s["end"], F.substring("text", s["start"] + 1, s["end"] - s["start"]), True))
-    words = F.transform(matches(F.col("blanked"), _CANDIDATE), word)
-    found = rows.select(F.md5(F.col("text").cast("binary")).alias("text_key"),
-                        F.explode(F.concat(seeds, words)).alias("m")).select("text_key", "m.*")
+    # Keyed before words are taken apart, so that a text is hashed once and not for each of its words.
+    rows = df.select(text.alias("text"), F.md5(text.cast("binary")).alias("text_key"), formal_spans(text).alias("formal"))
+    blanked = replaced(F.col("text"), F.col("formal"), lambda kind, length, fresh: F.repeat(F.lit(_BLANK), length))
+
+    def before(found: Column, i: Column) -> Column:
+        """The text from the second candidate before this one on, each candidate cut to one blank."""
+        earlier = F.concat(F.when(i > 1, F.lit(_BLANK)).otherwise(F.lit("")), found[i - 1]["gap"], F.lit(_BLANK))
+        return F.concat(F.when(i > 0, earlier).otherwise(F.lit("")), found[i]["gap"])
+
+    def words(found: Column) -> Column:
+        return with_cuts(F.col("text"), lambda cut: F.transform(found, lambda m, i: F.struct(
+            F.regexp_replace(F.regexp_extract(before(found, i), r"(?<!\S)(?:\S++\s++){0,2}$", 0), r"\s+", " ").alias("before"),
+            m["text"].alias("blanked"), cut(m["start"], m["end"]).alias("word"), m["start"].alias("at"))))
+
+    found = rows.select("text", "text_key", blanked.alias("blanked")).select(
+        "text_key", F.explode(bound(matches(F.col("blanked"), _CANDIDATE), words)).alias("m")).select("text_key", "m.*")
+
+    def item(prefix: Column, instance: Column, start: Column, seed: bool) -> Column:
+        return F.struct(prefix.alias("prefix"), instance.alias("instance"), (F.col("at") + start).alias("start"),
+                        (F.col("at") + start + F.length(instance)).alias("end"), F.lit(seed).alias("seed"))
+
+    seeds = with_cuts(F.col("word"), lambda cut: F.transform(matches(F.col("blanked"), f"{_BLANK}++"), lambda m, i: item(
+        F.when(i == 0, m["gap"]).otherwise(F.lit(_BLANK)), cut(m["start"], m["end"]), m["start"], True)))
+    lead = F.regexp_extract("blanked", r"^[^\p{L}0-9+]*+", 0)
+    unknown = F.array(item(lead, F.regexp_replace("blanked", r"^[^\p{L}0-9+]++|[^\p{L}0-9]++$", ""), F.length(lead), False))
+    found = found.select("text_key", "before", F.explode(F.concat(
+        seeds, F.when(F.col("blanked").rlike("[0-9]"), unknown).otherwise(F.slice(unknown, 1, 0)))).alias("m"))
     # Brackets and the like before the identifier are no word.
-    context = F.regexp_extract("before", rf"(?<!\S)(\S++\s++\S++)(?:\s+[^\p{{L}}0-9\s{_BLANK}]*|\s*)$", 1)
+    context = F.regexp_extract(F.concat("before", "m.prefix"),
+                               rf"(?<!\S)(\S++\s++\S++)(?:\s+[^\p{{L}}0-9\s{_BLANK}]*|\s*)$", 1)
     context = F.regexp_replace(F.regexp_replace(context, rf"\S*[0-9{_BLANK}]\S*", "#"), r"\s+", " ")
-    return (found.select("text_key", F.lower(context).alias("context"), "instance", "start", "end", "seed")
+    return (found.select("text_key", F.lower(context).alias("context"), "m.instance", "m.start", "m.end", "m.seed")
             .filter("context <> '' and instance <> ''"))
 
 
