@@ -78,12 +78,13 @@ def _candidates(df: DataFrame, text_col: str) -> DataFrame:
         return F.concat(F.when(i > 0, earlier).otherwise(F.lit("")), found[i]["gap"])
 
     def words(found: Column) -> Column:
-        return with_cuts(F.col("text"), lambda cut: F.transform(found, lambda m, i: F.struct(
+        return F.when(F.size(found) > 0, with_cuts(F.col("text"), lambda cut: F.transform(found, lambda m, i: F.struct(
             F.regexp_replace(F.regexp_extract(before(found, i), r"(?<!\S)(?:\S++\s++){0,2}$", 0), r"\s+", " ").alias("before"),
-            m["text"].alias("blanked"), cut(m["start"], m["end"]).alias("word"), m["start"].alias("at"))))
+            m["text"].alias("blanked"), cut(m["start"], m["end"]).alias("word"), m["start"].alias("at")))))
 
+    # The outer explode keeps Spark from working out the whole array a second time, only to filter by its size.
     found = rows.select("text", "text_key", blanked.alias("blanked")).select(
-        "text_key", F.explode(bound(matches(F.col("blanked"), _CANDIDATE), words)).alias("m")).select("text_key", "m.*")
+        "text_key", F.explode_outer(bound(matches(F.col("blanked"), _CANDIDATE), words)).alias("m")).select("text_key", "m.*")
 
     def item(prefix: Column, instance: Column, start: Column, seed: bool) -> Column:
         return F.struct(prefix.alias("prefix"), instance.alias("instance"), (F.col("at") + start).alias("start"),
