@@ -23,9 +23,12 @@ def statement_file_stream(spark: SparkSession, drop_dir: str, files_per_batch: i
             .parquet(drop_dir))
 
 
-def statement_xml_stream(spark: SparkSession, drop_dir: str, files_per_batch: int = 64,
+def statement_xml_stream(spark: SparkSession, drop_dir: str, files_per_batch: int = 10_000,
                          glob: str = "*.xml") -> DataFrame:
-    """Raw XML statement files landing anywhere under ``drop_dir``, in the statement_files layout."""
+    """Raw XML statement files landing anywhere under ``drop_dir``, in the statement_files layout.
+
+    Statements are small and every batch has fixed costs, so a batch takes up to ``files_per_batch`` of them.
+    """
     raw = (spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA).option("pathGlobFilter", glob)
            .option("recursiveFileLookup", "true").option("maxFilesPerTrigger", files_per_batch).load(drop_dir))
     return as_statement_files(raw, drop_dir)
