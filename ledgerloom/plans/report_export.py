@@ -40,14 +40,15 @@ READING_ORDER = {
 def numbered(report: DataFrame, order: list[str], work_dir: str, within: tuple[str, ...] = ("book_id",)) -> DataFrame:
     """Add ``row_no``, from 1 within each book (or each value of ``within``) in the given order."""
     by = [F.desc(c[1:]) if c.startswith("-") else F.asc(c) for c in order]
-    ranged = report.repartitionByRange(*within, *by).withColumn("_range", F.spark_partition_id())
+    ranged = (report.repartitionByRange(*within, *by).sortWithinPartitions(*within, *by)
+              .withColumns({"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}))
     ranged = materialize(ranged, work_dir)
     before = Window.partitionBy(*within).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = ranged.groupBy(*within, "_range").agg(F.count(F.lit(1)).alias("_n")).select(
-        *within, "_range", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
-    place = F.row_number().over(Window.partitionBy(*within, "_range").orderBy(*(by or within)))
-    return ranged.withColumn("_place", place).join(offsets, [*within, "_range"]).select(
-        *report.columns, (F.col("_place") + F.col("_before")).alias("row_no"))
+    offsets = ranged.groupBy(*within, "_range").agg(F.count(F.lit(1)).alias("_n"), F.min("_place").alias("_first")).select(
+        *within, "_range", (F.coalesce(F.sum("_n").over(before), F.lit(0)) - F.col("_first") + 1).alias("_shift"))
+    # Places are known already, so only the few offsets travel, not the rows.
+    return ranged.join(F.broadcast(offsets), [*within, "_range"]).select(
+        *report.columns, (F.col("_place") + F.col("_shift")).alias("row_no"))
 
 
 def csv_line(df: DataFrame, columns: list[str]) -> Column:

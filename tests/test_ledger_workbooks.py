@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from compare import data_dir
 from ledgerloom.operators.current import current_lines
 from ledgerloom.plans.ledger_workbooks import COLUMNS, export_ledger_workbooks
+from ledgerloom.plans.report_export import numbered
 from ledgerloom.sources.tables import read_table
 
 MAIN = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
@@ -67,3 +68,14 @@ def test_every_line_stands_on_its_sheet(spark, scratch_dir):
 def test_no_lines(spark, scratch_dir):
     lines = read_table(spark, data_dir("odd"), "journal_lines").limit(0)
     assert export_ledger_workbooks(lines, scratch_dir).count() == 0
+
+
+def test_numbering_moves_rows_once(spark, scratch_dir):
+    """Rows are put in order by one shuffle; numbering them takes no other."""
+    rows = spark.range(5000).select((F.col("id") % 3).alias("book_id"), (-F.col("id")).alias("at"))
+    found = numbered(rows, ["at"], f"{scratch_dir}/ranges")
+    assert {(r.book_id, r.row_no) for r in found.collect()} == {(b, i + 1) for b in range(3) for i in range(5000 // 3 + (b < 2))}
+    in_order = found.orderBy("book_id", "row_no").collect()
+    assert in_order == sorted(in_order, key=lambda r: (r.book_id, r.at))
+    wide = found._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" not in wide and "row_number" not in wide
