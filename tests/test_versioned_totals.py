@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 from decimal import Decimal
+from glob import glob
 
 from ledgerloom.schemas import JOURNAL_LINES
 from ledgerloom.streaming import journal as js
@@ -35,3 +36,13 @@ def test_versions_are_told_apart_by_batch(spark):
         [(1, [(0, True, 1, march, 10000, 0, 4, 9), (1, True, 1, march, 12000, 0, 5, 2)])], versions)
     change = js.version_changes(updated, 5)["deltas"].first()
     assert (change.d_lines, change.d_debit) == (0, 2000)
+
+
+def test_state_is_kept_on_disk(spark, scratch_dir):
+    """A ledger's line ids outgrow the executors' memory; the session's own setting for other streams stays."""
+    setting = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(setting)
+    spark.createDataFrame([], JOURNAL_LINES).coalesce(1).write.parquet(f"{scratch_dir}/drop")
+    js.stream_period_totals(js.journal_stream(spark, f"{scratch_dir}/drop"), f"{scratch_dir}/out",
+                            f"{scratch_dir}/checkpoint")
+    assert glob(f"{scratch_dir}/checkpoint/state/0/*/*.changelog") and spark.conf.get(setting) == before
