@@ -5,24 +5,29 @@ class after the class before it, times that of the word within its class.
 
 * The most frequent words get their classes by exchange clustering: each word
   in turn moves to the class that makes the corpus's class bigrams likeliest.
-* All other words, unseen ones too, take the class that frequent words with the
-  same ending mostly have, in a twin class for less frequent words.
-
-Counts of words, word pairs and classes cover every training text.  They are
-added up in the tasks first, so frequent words never meet in one task; only
-the frequent words' counts, a fixed number, are sent to the workers.
+* Every other word of the training texts then moves, by the same measure, to the
+  class among whose words its own neighbours are likeliest, in a twin class for
+  less frequent words.
+* Only words that training has not seen go by their ending: they take the class
+  that frequent words with the same ending mostly have.
+
+Words, their neighbours and class pairs are counted over every training text.
+They are added up in the tasks first, so frequent words never meet in one task.
+Workers hold the most frequent words only; the others' counts and classes are joined.
 """
 
 from __future__ import annotations
 
-import math
 import sys
-from collections import Counter
+from collections import Counter, defaultdict
+from itertools import chain, compress, repeat
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.workers import share
@@ -34,6 +39,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 END = b""  # the end of a text, counted as a word of its own; no word is empty
 _FLUSH = 400_000
+_NEIGHBOURS = 1_000_000  # held by a task before it gives them out
+_ROWS = 1000  # rows of neighbours weighed at a time
 
 
 def words_of(text: bytes | None) -> list[bytes]:
@@ -92,7 +99,10 @@ def exchange_clusters(pairs: np.ndarray, n_classes: int, sweeps: int = 4) -> np.
 
 
 class WordClasses(dict):
-    """The class of every word: frequent words' own, others' by their ending, and one for the end of a text."""
+    """The classes of frequent words and of the end of a text; any other word's is guessed from its ending.
+
+    With n classes of frequent words, class n + c is the twin of class c for less frequent words.
+    """
 
     def __init__(self, words: list[bytes], classes: np.ndarray, counts: list[int], n_classes: int):
         votes: dict[bytes, np.ndarray] = {}
@@ -118,33 +128,6 @@ class WordClasses(dict):
         return np.fromiter(map(self.__getitem__, words), np.int64, len(words))
 
 
-class ClassModel:
-    """Log10 probabilities by class, and the counts of the most frequent words."""
-
-    def __init__(self, classes: WordClasses, pairs: np.ndarray, tokens: np.ndarray, types: np.ndarray,
-                 counts: dict[bytes, int]):
-        self.classes, self.size = classes, classes.size
-        self.n, self.v = int(tokens.sum()), int(types.sum())
-        smoothed = pairs + 0.5
-        follows = np.log10(smoothed / smoothed.sum(axis=1, keepdims=True))
-        # One count is left over in each class for words that training has not seen.
-        self.pair = (follows - np.log10(tokens + types + 1)).ravel()
-        self.counts = counts
-        self.log_count = {w: math.log10(n + 1) for w, n in counts.items()}
-
-    def score(self, text: bytes | None) -> tuple[int, int, float, float, list[bytes]]:
-        """(tokens, frequent tokens, base score, model score, other tokens); other tokens' counts are still to add."""
-        words = words_of(text)
-        logs = self.log_count
-        known = [logs[w] for w in words if w in logs]
-        classes = self.classes.of(words)
-        before = np.r_[self.classes.end, classes[:-1]]
-        counted = math.fsum(known)
-        base = counted - len(words) * math.log10(self.n + self.v + 1)
-        return (len(words), len(known), base, counted + float(self.pair[before * self.size + classes].sum()),
-                [w for w in words if w not in logs])
-
-
 def _texts(df: DataFrame, text_col: str) -> DataFrame:
     return df.select(F.col(text_col).cast("string").cast("binary").alias("text"))
 
@@ -178,110 +161,248 @@ def _pairs(counts: Counter) -> pa.RecordBatch:
                                       ["word", "n"])
 
 
-def _count_pairs(df: DataFrame, text_col: str, size: int, numbers) -> np.ndarray:
-    """A size x size table of how often one number follows another; ``numbers()`` numbers a text's words (-1: none)."""
+def _count_pairs(df: DataFrame, size: int, numbers) -> np.ndarray:
+    """A size x size table of how often one number follows another; ``numbers()`` numbers a value of ``df`` (-1: none)."""
 
     def count(batches):
         number = numbers()
         table = np.zeros(size * size, np.int64)
         for b in batches:
-            for t in b.column("text"):
-                ids = number(words_of(t.as_py()))
+            for t in b.column(0):
+                ids = number(t.as_py())
                 key = (ids[:-1] * size + ids[1:])[(ids[:-1] >= 0) & (ids[1:] >= 0)]
                 np.add.at(table, key, 1)
         used = np.flatnonzero(table)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(table[used])], ["pair", "n"])
 
-    found = (_texts(df, text_col).mapInArrow(count, "pair bigint, n bigint")
-             .groupBy("pair").agg(F.sum("n").alias("n")).toArrow())
+    found = df.mapInArrow(count, "pair bigint, n bigint").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
     table = np.zeros(size * size, np.int64)
     table[found["pair"].to_numpy()] = found["n"].to_numpy()
     return table.reshape(size, size)
 
 
-def fit_class_model(df: DataFrame, text_col: str, counts: DataFrame, n_classes: int = 32, clustered: int = 1000,
-                    kept: int = 100_000) -> ClassModel:
-    """Learn the model from all texts of ``df``, whose words ``counts`` has counted.
+def _neighbour_weights(joint: np.ndarray, classes: WordClasses) -> np.ndarray:
+    """For every (class before, class after), how likely they are around a word of each frequent class.
 
-    ``clustered`` words go through exchange clustering; the counts of ``kept``
-    words are held by the workers.  Both bound memory, not what is counted.
+    ``joint`` counts pairs of frequent classes, the end of a text last.  This is what a word adds to the likelihood of
+    the class pairs when it joins a class, as long as it is rare beside the class.
     """
-    spark = df.sparkSession
-    top = counts.orderBy(F.desc("n"), "word").limit(kept).toArrow()
-    frequent = dict(zip(top["word"].to_pylist(), top["n"].to_pylist()))
-    words = [w for w in frequent if w != END][:clustered]
-    numbers = share(spark, {w: i for i, w in enumerate(words)})
+    n = len(joint) - 1
+    smoothed = joint + 0.5
+    around = np.zeros((2, classes.size, n))  # neighbours without a class say nothing
+    for side, counts in zip(around, (smoothed[:, :n], smoothed[:n].T)):
+        likely = np.log(counts / counts.sum(axis=0))
+        side[:n] = side[n:2 * n] = likely[:n]
+        side[classes.end] = likely[n]
+    return (around[0][:, None] + around[1][None]).reshape(-1, n).astype(np.float32)
+
+
+def _neighbours(texts: DataFrame, shared, size: int) -> DataFrame:
+    """(word, around): for every word that is not frequent, the classes before and after it, one number each time."""
+
+    def rows(found):
+        around = list(found.values())
+        ends = np.cumsum([0, *map(len, around)]).astype(np.int32)
+        flat = np.fromiter(chain.from_iterable(around), np.int32, ends[-1])
+        return pa.RecordBatch.from_arrays([pa.array(found.keys(), pa.binary()), pa.ListArray.from_arrays(ends, flat)],
+                                          ["word", "around"])
+
+    def collect(batches):
+        classes, found, held = shared(), defaultdict(list), 0
+        frequent = np.zeros(size, bool)
+        frequent[list(set(classes.frequent.values()))] = True
+        for b in chain_none(batches):
+            for t in b.column(0) if b is not None else ():
+                words = words_of(t.as_py())
+                ids = classes.of(words)
+                rare = ~frequent[ids]
+                around = np.r_[classes.end, ids[:-1]] * size + np.r_[ids[1:], classes.end]
+                for word, key in zip(compress(words, rare.tolist()), around[rare].tolist()):
+                    found[word].append(key)
+                held += int(rare.sum())
+                if held > _NEIGHBOURS:
+                    yield rows(found)
+                    found.clear()
+                    held = 0
+        if found:
+            yield rows(found)
+
+    return texts.mapInArrow(collect, "word binary, around array<int>")
+
+
+def _likeliest(neighbours: DataFrame, weights, n_classes: int) -> DataFrame:
+    """(word, n, class) for every word of ``neighbours``: how often it stands there, and its class."""
+
+    def rows(words, n, scores):
+        return pa.RecordBatch.from_arrays(
+            [words, pa.array(n), pa.array((n_classes + scores.argmax(axis=1)).astype(np.int32))], ["word", "n", "class"])
+
+    def choose(batches):
+        table, last = weights(), None  # the last word may go on in the next rows
+        for b in (batch.slice(i, _ROWS) for batch in batches for i in range(0, len(batch), _ROWS)):
+            words, around = b.column("word"), b.column("around")
+            sizes = np.diff(around.offsets.to_numpy())
+            scores = np.add.reduceat(table[around.flatten().to_numpy()], np.cumsum(sizes) - sizes, dtype=np.float64)
+            new = np.r_[True, pc.not_equal(words[1:], words[:-1]).to_numpy(zero_copy_only=False)]
+            starts = np.flatnonzero(new)
+            words, n, scores = words.take(pa.array(starts)), np.add.reduceat(sizes.astype(np.int64), starts), np.add.reduceat(
+                scores, starts)
+            if last and last[0][0] == words[0]:
+                n[0] += last[1][0]
+                scores[0] += last[2][0]
+            elif last:
+                yield rows(*last)
+            if len(words) > 1:
+                yield rows(words[:-1], n[:-1], scores[:-1])
+            last = words[-1:], n[-1:], scores[-1:]
+        if last:
+            yield rows(*last)
+
+    return (neighbours.repartition("word").sortWithinPartitions("word")
+            .mapInArrow(choose, "word binary, n bigint, class int"))
+
+
+def fit_word_classes(df: DataFrame, text_col: str, n_classes: int = 32,
+                     clustered: int = 1000) -> tuple[DataFrame, WordClasses]:
+    """(word, n, class) for every word in the texts of ``df``, and the classes of words that are not among them.
+
+    The ``clustered`` most frequent words shape the ``n_classes`` classes (120 at most); all others join them.
+    """
+    if not 1 <= n_classes <= 120:
+        raise ValueError("n_classes must be from 1 to 120")
+    spark, texts = df.sparkSession, _texts(df, text_col)
+    # The end of a text comes first, being the only empty word.
+    top = count_words(df, text_col).orderBy(F.length("word") > 0, F.desc("n"), "word").limit(clustered + 1).toArrow()
+    counts = dict(zip(top["word"].to_pylist(), top["n"].to_pylist()))
+    words = [w for w in counts if w != END][:clustered]
+    numbers = share(spark, {w: i for i, w in enumerate([*words, END])})
 
     def by_word():
         get = numbers().get
-        return lambda ws: np.array([get(w, -1) for w in ws], np.int64)
+        return lambda t: np.fromiter(map(get, [END, *words_of(t)], repeat(-1)), np.int64)
 
-    pairs = _count_pairs(df, text_col, len(words), by_word) if words else np.zeros((0, 0))
+    pairs = _count_pairs(texts, len(words) + 1, by_word)
     n_classes = max(1, min(n_classes, len(words)))
-    classes = WordClasses(words, exchange_clusters(pairs, n_classes), [frequent[w] for w in words], n_classes)
-    shared = share(spark, classes)
+    clusters = exchange_clusters(pairs[:-1, :-1], n_classes)
+    classes = WordClasses(words, clusters, [counts[w] for w in words], n_classes)
+    member = np.eye(n_classes + 1)[np.r_[clusters, n_classes].astype(int)]
+    weights = share(spark, _neighbour_weights(member.T @ pairs @ member, classes))
+    others = _likeliest(_neighbours(texts, share(spark, classes), classes.size), weights, n_classes)
+    frequent = spark.createDataFrame([(w, n, classes.frequent[w]) for w, n in counts.items() if w in classes.frequent],
+                                     "word binary, n bigint, class int")
+    return others.unionByName(frequent), classes
 
-    def by_class():
-        known = shared()
-        return lambda ws: known.of([END, *ws])  # a text starts where another ended
 
-    follows = _count_pairs(df, text_col, classes.size, by_class)
+def _with_classes(rows: DataFrame, words: DataFrame, classes: WordClasses, kept: int, out: str) -> DataFrame:
+    """``rows`` with n_tokens, n_known, the log10 of all counts plus one and, in place of the text, a class for each word.
+
+    The counts and classes of the ``kept`` most frequent of ``words`` are held by the workers, the others' are joined.
+    """
+    top = words.orderBy(F.desc("n"), "word").limit(kept).toArrow()
+    # The last entry is for words that aren't held.
+    held = share(rows.sparkSession, (
+        {w: i for i, w in enumerate(top["word"].to_pylist())}, np.r_[np.log10(top["n"].to_numpy() + 1.0), 0.0],
+        np.r_[top["class"].to_numpy(), 0].astype(np.uint8), classes))
+    kinds = {"n_tokens": pa.int64(), "n_known": pa.int64(), "counted": pa.float64(), "classes": pa.binary(),
+             "others": pa.list_(pa.binary()), "places": pa.list_(pa.int64())}
+    names = [c for c in rows.columns if c != "text"]
+
+    def number(batches):
+        numbers, logs, class_of, guessed = held()
+
+        def of(text):
+            found = words_of(text)
+            ids = np.fromiter(map(numbers.get, found, repeat(-1)), np.int64, len(found))
+            places = np.flatnonzero(ids < 0)
+            others = [found[i] for i in places.tolist()]
+            own = class_of[ids]
+            own[places] = guessed.of(others)
+            return len(found), len(found) - len(others), float(logs[ids].sum()), own.tobytes(), others, places
 
-    def total(batches):
-        known = shared()
-        tokens, types = np.zeros(known.size, np.int64), np.zeros(known.size, np.int64)
         for b in batches:
-            ids = known.of(b.column("word").to_pylist())
-            np.add.at(tokens, ids, b.column("n").to_numpy())
-            np.add.at(types, ids, 1)
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(known.size)), pa.array(tokens), pa.array(types)],
-                                         ["class", "tokens", "types"])
-
-    sums = (counts.mapInArrow(total, "class bigint, tokens bigint, types bigint")
-            .groupBy("class").agg(F.sum("tokens").alias("tokens"), F.sum("types").alias("types")).toArrow())
-    tokens, types = np.zeros(classes.size, np.int64), np.zeros(classes.size, np.int64)
-    tokens[sums["class"].to_numpy()] = sums["tokens"].to_numpy()
-    types[sums["class"].to_numpy()] = sums["types"].to_numpy()
-    return ClassModel(classes, follows, tokens, types, frequent)
+            found = [of(t.as_py()) for t in b.column("text")]
+            yield pa.RecordBatch.from_arrays(
+                [*map(b.column, names), *[pa.array([f[i] for f in found], kind) for i, kind in enumerate(kinds.values())]],
+                [*names, *kinds])
 
+    kept_columns = ", ".join(f"{c} {rows.schema[c].dataType.simpleString()}" for c in names)
+    counted = "n_tokens bigint, n_known bigint, counted double, classes binary"
+    numbered = rows.mapInArrow(number, f"{kept_columns}, {counted}, others array<binary>, places array<bigint>")
+    # Written before rows are numbered, so that a row keeps its number if a task runs again.
+    numbered = materialize(numbered.withColumn("row", F.monotonically_increasing_id()), f"{out}/numbered")
+    others = (numbered.select("row", F.explode(F.arrays_zip("others", "places")).alias("o"))
+              .select("row", F.col("o.others").alias("word"), F.col("o.places").alias("place")).join(words, "word")
+              .groupBy("row").agg(F.sum(F.log10(F.col("n") + 1)).alias("more"),
+                                  F.collect_list(F.col("place") * 256 + F.col("class")).alias("found")))
 
-def score_texts(df: DataFrame, id_col: str, text_col: str, training: DataFrame) -> DataFrame:
+    def put(batches):
+        for b in batches:
+            whole = []
+            for own, found in zip(b.column("classes"), b.column("found")):
+                own = np.frombuffer(own.as_py(), np.uint8).copy()
+                if found.is_valid:
+                    found = found.values.to_numpy()
+                    own[found >> 8] = found & 255
+                whole.append(own.tobytes())
+            yield pa.RecordBatch.from_arrays([*[b.column(c) for c in (*names, "n_tokens", "n_known", "counted")],
+                                              pa.array(whole, pa.binary())],
+                                             [*names, "n_tokens", "n_known", "counted", "classes"])
+
+    return materialize(
+        numbered.drop("others", "places").join(others, "row", "left")
+        .withColumn("n_known", F.col("n_known") + F.coalesce(F.array_size("found"), F.lit(0)))
+        .withColumn("counted", F.col("counted") + F.coalesce("more", F.lit(0.0)))
+        .mapInArrow(put, f"{kept_columns}, {counted}"), f"{out}/classes")
+
+
+def score_texts(df: DataFrame, id_col: str, text_col: str, training: DataFrame | Column, n_classes: int = 32,
+                clustered: int = 1000, kept: int = 100_000) -> DataFrame:
     """(id, n_tokens, n_known, train_tokens, base_score, score, perplexity) for every row of ``df``.
 
-    The model and the counts come from all texts of ``training`` (same text
-    column).  ``base_score`` is the log10 probability under add-one smoothed
-    word frequencies, ``score`` that under the class model; ``perplexity`` is
-    the latter's, by token.  Null and empty texts are scored for their end
-    alone.  Repeated rows and null ids are kept; without any training text
-    every count is zero.
+    The model and the counts come from all texts of ``training``: a table with
+    the same text column, or a condition on the rows of ``df``.  ``base_score``
+    is the log10 probability under add-one smoothed word frequencies, ``score``
+    that under the class model; ``perplexity`` is the latter's, by token.  Null
+    and empty texts are scored for their end alone.  Repeated rows and null ids
+    are kept; without any training text every count is zero.
+
+    ``clustered`` words shape the classes and the workers hold ``kept`` words.
+    Both bound memory, not what is counted or which words get a class.
     """
     spark = df.sparkSession
     out = run_dir(spark, "class_lm")
-    counts = materialize(count_words(training, text_col), f"{out}/counts")
-    model = fit_class_model(training, text_col, counts)
-    shared = share(spark, model)
-    rows = df.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").cast("binary").alias("text"))
-    id_type = rows.schema["id"].dataType.simpleString()
-
-    def score(batches):
-        known = shared()
-        for b in batches:
-            found = [known.score(t.as_py()) for t in b.column("text")]
-            types = (pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.binary()))
-            yield pa.RecordBatch.from_arrays(
-                [b.column("id"), *[pa.array([f[i] for f in found], kind) for i, kind in enumerate(types)]],
-                ["id", "n_tokens", "n_known", "base_score", "score", "others"])
-
-    scored = rows.mapInArrow(score, f"id {id_type}, n_tokens bigint, n_known bigint, base_score double, score double, "
-                                    "others array<binary>")
-    # Written before rows are numbered, so that a row keeps its number if a task runs again.
-    scored = materialize(scored.withColumn("row", F.monotonically_increasing_id()), f"{out}/scored")
-    others = (scored.select("row", F.explode("others").alias("word")).join(counts, "word")
-              .groupBy("row").agg(F.sum(F.log10(F.col("n") + 1)).alias("more"), F.count("*").alias("more_known")))
-    more = F.coalesce("more", F.lit(0.0))
-    return (scored.drop("others").join(others, "row", "left")
-            .select(F.col("id").alias(id_col), "n_tokens",
-                    (F.col("n_known") + F.coalesce("more_known", F.lit(0))).alias("n_known"),
-                    F.lit(model.n).cast("long").alias("train_tokens"),
-                    (F.col("base_score") + more).alias("base_score"), (F.col("score") + more).alias("score"))
+    text = F.col(text_col).cast("string").cast("binary").alias("text")
+    within = isinstance(training, Column)
+    learned = F.coalesce(training, F.lit(False)) if within else F.lit(False)
+    rows = df.select(F.col(id_col).alias("id"), text, F.lit(True).alias("scored"), learned.alias("learned"))
+    if not within:
+        rows = rows.unionByName(training.select(F.lit(None).cast(rows.schema["id"].dataType).alias("id"), text,
+                                                F.lit(False).alias("scored"), F.lit(True).alias("learned")))
+    words, classes = fit_word_classes(df.filter(learned) if within else training, text_col, n_classes, clustered)
+    words = materialize(words, f"{out}/words")
+    rows = _with_classes(rows, words, classes, kept, out)
+
+    size, end = classes.size, classes.end
+    pairs = _count_pairs(rows.filter("learned").select("classes"), size, lambda: lambda own: np.r_[
+        end, np.frombuffer(own, np.uint8)].astype(np.int64))  # a text starts where another ended
+    sums = words.groupBy("class").agg(F.sum("n").alias("tokens"), F.count("*").alias("types")).toArrow()
+    tokens, types = np.zeros(size, np.int64), np.zeros(size, np.int64)
+    tokens[sums["class"].to_numpy()] = sums["tokens"].to_numpy()
+    types[sums["class"].to_numpy()] = sums["types"].to_numpy()
+    smoothed = pairs + 0.5
+    # One count is left over in each class for words that training has not seen.
+    logs = np.log10(smoothed / smoothed.sum(axis=1, keepdims=True)) - np.log10(tokens + types + 1)
+    shared = share(spark, logs.ravel())
+
+    @F.pandas_udf("double")
+    def follows(whole: pd.Series) -> pd.Series:
+        table = shared()
+        ids = (np.frombuffer(own, np.uint8).astype(np.int64) for own in whole)
+        return pd.Series([table[np.r_[end, own[:-1]] * size + own].sum() for own in ids], whole.index, float)
+
+    n, v = int(tokens.sum()), int(types.sum())
+    return (rows.filter("scored")
+            .select(F.col("id").alias(id_col), "n_tokens", "n_known", F.lit(n).cast("long").alias("train_tokens"),
+                    (F.col("counted") - F.col("n_tokens") * F.log10(F.lit(float(n + v + 1)))).alias("base_score"),
+                    (F.col("counted") + follows("classes")).alias("score"))
             .withColumn("perplexity", F.pow(F.lit(10.0), -F.col("score") / F.col("n_tokens"))))

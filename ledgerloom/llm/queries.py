@@ -74,7 +74,7 @@ def text_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     documents = _table(spark, tables_dir, "documents").select("doc_id", "text")
     held_out = _remainder("doc_id", 7) == 2
-    scores = class_lm.score_texts(documents, "doc_id", "text", documents.filter(~held_out))
+    scores = class_lm.score_texts(documents, "doc_id", "text", ~held_out)
     return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score",
                          "score", "perplexity")
 

@@ -37,14 +37,46 @@ def test_base_score_matches_counts(spark):
 def test_rare_words_are_counted_outside_the_workers(spark):
     """With few counts kept by the workers, the rest is joined, with equal results."""
     texts = spark.createDataFrame([(i, f"a b w{i} w{i // 2} a") for i in range(50)], "doc_id long, text string")
-    counts = class_lm.count_words(texts, "text").cache()
-    small = class_lm.fit_class_model(texts, "text", counts, n_classes=2, clustered=2, kept=3)
-    whole = class_lm.fit_class_model(texts, "text", counts, n_classes=2, clustered=2, kept=1000)
-    rest = dict(counts.collect())
-    for text in (b"a b w1 w2", b"w3 zz a"):
-        n, known, base, score, others = small.score(text)
-        more = sum(math.log10(rest[w] + 1) for w in others if w in rest)
-        assert math.isclose(base + more, whole.score(text)[2]) and math.isclose(score + more, whole.score(text)[3])
+    rows = spark.createDataFrame([(0, "a b w1 w2"), (1, "w3 zz a")], "doc_id long, text string")
+    small, whole = ({r.doc_id: r for r in class_lm.score_texts(rows, "doc_id", "text", texts, n_classes=2, clustered=2,
+                                                               kept=kept).collect()} for kept in (3, 1000))
+    for i in (0, 1):
+        assert small[i].n_known == whole[i].n_known == (5, 3)[i]
+        assert math.isclose(small[i].base_score, whole[i].base_score) and math.isclose(small[i].score, whole[i].score)
+
+
+def test_rare_words_take_their_class_from_their_neighbours(spark):
+    """Made-up words whose endings say nothing: each stands once among the frequent words of one tongue."""
+    rng = random.Random(4)
+    tongues = [[f"{p}{i}e" for i in range(10)] for p in ("k", "m")]
+    texts = []
+    for i in range(300):
+        words = rng.choices(tongues[i % 2], k=12)
+        texts.append(" ".join([*words[:6], f"{'xy'[i % 2]}{i}e", *words[6:]]))
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    words, classes = class_lm.fit_word_classes(df, "text", n_classes=2, clustered=20)
+    found = {bytes(r.word).decode(): r["class"] for r in words.collect()}
+    assert len(found) == 321 and {found[w] for w in found if w[:1] == "k"} != {found[w] for w in found if w[:1] == "m"}
+    for frequent, rare in ("kx", "my"):
+        assert {found[w] for w in found if w[:1] == rare} == {2 + found[f"{frequent}1e"]}
+
+    # The score of every text, worked out from the words' classes one by one.
+    counts = Counter(w for t in texts for w in [*t.split(), ""])
+    tokens, types, pairs = Counter(), Counter(found.values()), Counter()
+    for w, n in counts.items():
+        tokens[found[w]] += n
+    for t in texts:
+        ids = [found[w] for w in ["", *t.split(), ""]]
+        pairs.update(zip(ids, ids[1:]))
+    after = Counter()
+    for (a, _), n in pairs.items():
+        after[a] += n
+    for r in class_lm.score_texts(df, "doc_id", "text", df.doc_id >= 0, n_classes=2, clustered=20, kept=30).collect():
+        words = ["", *texts[r.doc_id].split(), ""]
+        expected = sum(math.log10((pairs[found[a], found[b]] + 0.5) / (after[found[a]] + 0.5 * classes.size)
+                                  * (counts[b] + 1) / (tokens[found[b]] + types[found[b]] + 1))
+                       for a, b in zip(words, words[1:]))
+        assert math.isclose(r.score, expected, rel_tol=1e-9)
 
 
 def test_classes_follow_context(spark):
