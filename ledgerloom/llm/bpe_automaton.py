@@ -41,6 +41,8 @@ WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s
 _CHUNKS = re.compile(r"[ \n]?\S+(?=[ \n]\S|\Z)|(?s:.(?:(?![ \n]\S).)*)")
 _CACHED = 100_000  # pieces of text in each half of the cache
 _ARCS = 400_000
+_AHEAD = 4  # bytes whose tokens are looked up at once
+_STARTS = 50_000
 _ROWS = 256  # given out at a time
 
 
@@ -63,7 +65,8 @@ class TokenAutomaton:
         for n, (a, b) in enumerate(merges):
             self.merge[vocab[a], vocab[b]] = n
             self.made.setdefault(vocab[a + b], (n, vocab[a], vocab[b]))
-        self.arcs: dict[tuple[int, int], bool] = {}
+        self.arcs: dict[int, bool] = {}  # by state and token in one number
+        self.starts: dict[bytes, tuple[tuple[tuple[int, int], ...], int | None]] = {}
         # A token that its own bytes never merge into has no arc: earlier merges join them otherwise.
         spelled = {i for i, label in self.label.items() if len(label) == 1}
         for token, (n, left, right) in self.made.items():
@@ -97,34 +100,52 @@ class TokenAutomaton:
                 return True
 
     def arc(self, state: int, token: int) -> bool:
-        known = self.arcs.get((state, token))
+        known = self.arcs.get(state << 32 | token)
         if known is None:
             if len(self.arcs) >= _ARCS:
                 self.arcs.clear()
-            known = self.arcs[state, token] = self._follows(state, token, len(self.merge))
+            known = self.arcs[state << 32 | token] = self._follows(state, token, len(self.merge))
         return known
 
+    def _read(self, piece: bytes, node: int = 0, read: int = 0) -> tuple[tuple[tuple[int, int], ...], int | None]:
+        """((length, token), ...) of the tokens that ``piece`` begins with, longest first, and the node after it.
+
+        ``node`` is where the ``read`` bytes before ``piece`` have led.
+        """
+        found = []
+        for length, byte in enumerate(piece, read + 1):
+            node = self.step.get(node << 8 | byte)
+            if node is None:
+                break
+            if node in self.ending:
+                found.append((length, self.ending[node]))
+        return tuple(reversed(found)), node
+
     def encode(self, word: bytes) -> list[int]:
         """The token ids of one word."""
-        path, at, dead = [], 0, set()
-        step, ending, arcs = self.step, self.ending, self.arcs
+        path, at, dead, state = [], 0, set(), None
+        starts, arcs = self.starts, self.arcs
         while at < len(word):
-            node, found = 0, []
-            for end, byte in enumerate(word[at:at + self.longest], at + 1):
-                node = step.get(node << 8 | byte)
-                if node is None:
-                    break
-                if node in ending and end not in dead:
-                    found.append((end, ending[node]))
-            while found:
-                end, token = found.pop()
-                if not path or arcs.get((path[-1], token)) or self.arc(path[-1], token):
+            piece = word[at:at + _AHEAD]
+            known = starts.get(piece)
+            if known is None:
+                if len(starts) >= _STARTS:
+                    starts.clear()
+                known = starts[piece] = self._read(piece)
+            found, node = known
+            if node is not None and at + _AHEAD < len(word):
+                found = self._read(word[at + _AHEAD:at + self.longest], node, _AHEAD)[0] + found
+            for length, token in found:
+                if at + length not in dead and (
+                        state is None or arcs.get(state << 32 | token) or self.arc(state, token)):
                     path.append(token)
-                    at = end
+                    at += length
+                    state = token
                     break
             else:
                 dead.add(at)
                 at -= len(self.label[path.pop()])
+                state = path[-1] if path else None
         return path
 
 
@@ -173,10 +194,15 @@ class _ChunkIds(dict):
         self.older: dict[str, bytes] = {}
 
     def __missing__(self, chunk: str) -> bytes:
+        if chunk[-1] in ".,;:?!" and "a" <= chunk[-2:-1] <= "z":
+            return self[chunk[:-1]] + self[chunk[-1]]  # the mark is a word of its own; the rest often stands without it
         packed = self.older.get(chunk)
         if packed is None:
             encode = self.tokenizer.automaton.encode
-            ids = [i for word in self.tokenizer.words.findall(chunk) for i in encode(word.encode())]
+            if chunk.isascii() and chunk.removeprefix(" ").isalpha():
+                ids = encode(chunk.encode())
+            else:
+                ids = [i for word in self.tokenizer.words.findall(chunk) for i in encode(word.encode())]
             packed = struct.pack(f"<{len(ids)}I", *ids)
         if len(chunk) <= 64:
             if len(self) >= _CACHED:

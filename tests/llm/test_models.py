@@ -135,6 +135,16 @@ def test_token_ids_match_the_tokenizers_library(spark, tokenizer_path):
         bpe_automaton.encode_documents(encoded, "text", tokenizer_path)
 
 
+def test_a_word_is_searched_once_with_and_without_its_mark(tokenizer_path):
+    tokenizer = bpe_automaton.Tokenizer(json.load(open(tokenizer_path, encoding="utf-8")))
+    searched, encode = [], tokenizer.automaton.encode
+    tokenizer.automaton.encode = lambda word: searched.append(word) or encode(word)
+    text = "Zq xanthorrhea, xanthorrhea. xanthorrhea! xanthorrhea's.\n\txanthorrhea?! é."
+    library = Tokenizer.from_file(tokenizer_path)
+    assert np.frombuffer(tokenizer.encode(text), "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
+    assert searched[:4] == [b"Zq", b" xanthorrhea", b",", b"."]
+
+
 def test_pipeline_delivers_decoded_texts(spark):
     df = spark.createDataFrame([(1, "a bc  é中"), (2, None)], "doc_id long, text string")
     rows = corpus_pipeline.tokenize(spark, df, "").collect()
