@@ -26,6 +26,19 @@ from ledgerloom.sinks.tables import written_numbers
 
 # Newer batches with more rows than this are joined by a shuffle; an id and a revision take 12 bytes.
 MOST_SENT = 2_000_000
+# Rows that one task may have to sort; larger batches and ledgers are dealt to more tasks than the session's setting.
+ROWS_PER_TASK = 500_000
+
+
+def _more_tasks(spark: SparkSession, rows: int) -> list[int]:
+    """The number of tasks for so many rows, or nothing if the session's own number will do."""
+    tasks = -(-rows // ROWS_PER_TASK)
+    return [tasks] if tasks > int(spark.conf.get("spark.sql.shuffle.partitions")) else []
+
+
+def _spread(df: DataFrame, rows: int) -> DataFrame:
+    more = _more_tasks(df.sparkSession, rows)
+    return df.repartition(*more, "txn_id") if more else df
 
 
 def _read(spark: SparkSession, ledger_path: str, kind: str, numbers: list[int]) -> DataFrame:
@@ -37,7 +50,7 @@ def merge_batch(batch: DataFrame, ledger_path: str, number: int) -> None:
 
     A batch that a snapshot already holds must have the same rows as before.
     """
-    (current_lines(batch).select(*JOURNAL_LINES.fieldNames())
+    (current_lines(_spread(batch, batch.count())).select(*JOURNAL_LINES.fieldNames())
      .write.mode("overwrite").parquet(f"{ledger_path}/batch={int(number)}"))
 
 
@@ -64,10 +77,15 @@ def read_ledger(spark: SparkSession, ledger_path: str, before: int | None = None
     newer = [n for n in batches if not snapshots or n > snapshots[-1]]
     if not newer and not snapshots:
         return spark.createDataFrame([], JOURNAL_LINES)
-    lines = current_lines(_read(spark, ledger_path, "batch", newer)) if newer else None
+    if newer:
+        arrived = _read(spark, ledger_path, "batch", newer)
+        n_arrived = arrived.count()
+        lines = current_lines(_spread(arrived, n_arrived))
     if snapshots:
         snapshot = _read(spark, ledger_path, "snapshot", snapshots[-1:])
-        few = bool(newer) and _read(spark, ledger_path, "batch", newer).count() <= MOST_SENT
+        few = bool(newer) and n_arrived <= MOST_SENT
+        if newer and not few:
+            snapshot = _spread(snapshot, snapshot.count())
         lines = put_over(snapshot, lines, few) if newer else snapshot
     return lines.select(*JOURNAL_LINES.fieldNames())
 
@@ -78,6 +96,8 @@ def compact_ledger(spark: SparkSession, ledger_path: str) -> DataFrame:
     snapshots = written_numbers(spark, ledger_path, "snapshot")
     if number is None or number in snapshots:
         return read_ledger(spark, ledger_path)
-    (read_ledger(spark, ledger_path).repartitionByRange("txn_id").sortWithinPartitions("txn_id")
+    most = _read(spark, ledger_path, "batch", written_numbers(spark, ledger_path, "batch")).count()
+    (read_ledger(spark, ledger_path).repartitionByRange(*_more_tasks(spark, most), "txn_id")
+     .sortWithinPartitions("txn_id")
      .write.mode("overwrite").parquet(f"{ledger_path}/snapshot={number}"))
     return _read(spark, ledger_path, "snapshot", [number])

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from glob import glob
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,8 +13,10 @@ from ledgerloom.operators import ledger_reports as lr
 from ledgerloom.operators.current import current_lines
 from ledgerloom.operators.rollup import ROLLUP_REPORTS, add_rollups, health_scorecard, roll_up
 from ledgerloom.plans import rollup as plan
+from ledgerloom.plans import upsert
 from ledgerloom.plans.plans_sql import LEDGER_ROLLUP
 from ledgerloom.plans.upsert import compact_ledger, merge_batch, read_ledger
+from ledgerloom.schemas import JOURNAL_LINES
 from ledgerloom.sources.tables import read_table
 
 NEED_NO_CHART = {"voucher_analysis", "expense_pivot", "working_capital", "tax_provision"}
@@ -90,3 +94,22 @@ def test_empty_ledger(spark, scratch_dir):
     assert compact_ledger(spark, scratch_dir).count() == 0
     plan.merge_into_rollup(journal(spark).limit(0), scratch_dir, 0)
     assert plan.read_rollup(spark, scratch_dir).count() == 0
+
+
+def test_a_task_sorts_a_bounded_number_of_rows(spark, scratch_dir, monkeypatch):
+    """Larger batches and ledgers are dealt to more tasks, not to larger ones."""
+    monkeypatch.setattr(upsert, "ROWS_PER_TASK", 100)
+    monkeypatch.setattr(upsert, "MOST_SENT", 500)
+
+    def lines(first, last, revision):
+        return spark.range(first, last).select(*[
+            F.col("id").alias("txn_id") if f.name == "txn_id" else
+            F.lit(revision if f.name == "revision" else None).cast(f.dataType).alias(f.name) for f in JOURNAL_LINES])
+
+    merge_batch(lines(0, 3000, 0), scratch_dir, 0)
+    compact_ledger(spark, scratch_dir)
+    merge_batch(lines(2000, 4000, 1), scratch_dir, 1)
+    for folder, files in (("batch=0", 30), ("snapshot=0", 30), ("batch=1", 20)):
+        assert len(glob(f"{scratch_dir}/{folder}/part-*")) >= files - 2
+    found = read_ledger(spark, scratch_dir).select("txn_id", "revision").collect()
+    assert sorted(map(tuple, found)) == [(i, int(i >= 2000)) for i in range(4000)]
