@@ -124,7 +124,7 @@ class TokenAutomaton:
     def encode(self, word: bytes) -> list[int]:
         """The token ids of one word."""
         path, at, dead, state = [], 0, set(), None
-        starts, arcs = self.starts, self.arcs
+        starts, arcs, step = self.starts, self.arcs, self.step
         while at < len(word):
             piece = word[at:at + _AHEAD]
             known = starts.get(piece)
@@ -133,7 +133,7 @@ class TokenAutomaton:
                     starts.clear()
                 known = starts[piece] = self._read(piece)
             found, node = known
-            if node is not None and at + _AHEAD < len(word):
+            if node is not None and at + _AHEAD < len(word) and node << 8 | word[at + _AHEAD] in step:
                 found = self._read(word[at + _AHEAD:at + self.longest], node, _AHEAD)[0] + found
             for length, token in found:
                 if at + length not in dead and (
