@@ -162,7 +162,7 @@ def _pairs(counts: Counter) -> pa.RecordBatch:
 
 
 def _count_pairs(df: DataFrame, size: int, numbers) -> np.ndarray:
-    """A size x size table of how often one number follows another; ``numbers()`` numbers a value of ``df`` (-1: none)."""
+    """A size x size table of how often one number follows another; ``numbers()`` numbers a value (-1: none)."""
 
     def count(batches):
         number = numbers()
@@ -234,8 +234,8 @@ def _likeliest(neighbours: DataFrame, weights, n_classes: int) -> DataFrame:
     """(word, n, class) for every word of ``neighbours``: how often it stands there, and its class."""
 
     def rows(words, n, scores):
-        return pa.RecordBatch.from_arrays(
-            [words, pa.array(n), pa.array((n_classes + scores.argmax(axis=1)).astype(np.int32))], ["word", "n", "class"])
+        best = (n_classes + scores.argmax(axis=1)).astype(np.int32)
+        return pa.RecordBatch.from_arrays([words, pa.array(n), pa.array(best)], ["word", "n", "class"])
 
     def choose(batches):
         table, last = weights(), None  # the last word may go on in the next rows
@@ -245,8 +245,8 @@ def _likeliest(neighbours: DataFrame, weights, n_classes: int) -> DataFrame:
             scores = np.add.reduceat(table[around.flatten().to_numpy()], np.cumsum(sizes) - sizes, dtype=np.float64)
             new = np.r_[True, pc.not_equal(words[1:], words[:-1]).to_numpy(zero_copy_only=False)]
             starts = np.flatnonzero(new)
-            words, n, scores = words.take(pa.array(starts)), np.add.reduceat(sizes.astype(np.int64), starts), np.add.reduceat(
-                scores, starts)
+            words, n = words.take(pa.array(starts)), np.add.reduceat(sizes.astype(np.int64), starts)
+            scores = np.add.reduceat(scores, starts)
             if last and last[0][0] == words[0]:
                 n[0] += last[1][0]
                 scores[0] += last[2][0]
@@ -294,7 +294,7 @@ def fit_word_classes(df: DataFrame, text_col: str, n_classes: int = 32,
 
 
 def _with_classes(rows: DataFrame, words: DataFrame, classes: WordClasses, kept: int, out: str) -> DataFrame:
-    """``rows`` with n_tokens, n_known, the log10 of all counts plus one and, in place of the text, a class for each word.
+    """``rows`` with n_tokens, n_known, the log10 of all counts plus one and, for the text, the class of each word.
 
     The counts and classes of the ``kept`` most frequent of ``words`` are held by the workers, the others' are joined.
     """
@@ -321,9 +321,8 @@ def _with_classes(rows: DataFrame, words: DataFrame, classes: WordClasses, kept:
 
         for b in batches:
             found = [of(t.as_py()) for t in b.column("text")]
-            yield pa.RecordBatch.from_arrays(
-                [*map(b.column, names), *[pa.array([f[i] for f in found], kind) for i, kind in enumerate(kinds.values())]],
-                [*names, *kinds])
+            new = [pa.array([f[i] for f in found], kind) for i, kind in enumerate(kinds.values())]
+            yield pa.RecordBatch.from_arrays([*map(b.column, names), *new], [*names, *kinds])
 
     kept_columns = ", ".join(f"{c} {rows.schema[c].dataType.simpleString()}" for c in names)
     counted = "n_tokens bigint, n_known bigint, counted double, classes binary"
