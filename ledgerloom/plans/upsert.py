@@ -36,9 +36,9 @@ def _more_tasks(spark: SparkSession, rows: int) -> list[int]:
     return [tasks] if tasks > int(spark.conf.get("spark.sql.shuffle.partitions")) else []
 
 
-def _spread(df: DataFrame, rows: int) -> DataFrame:
-    more = _more_tasks(df.sparkSession, rows)
-    return df.repartition(*more, "txn_id") if more else df
+def spread(df: DataFrame, rows: int, *keys: str) -> DataFrame:
+    """``df`` dealt by ``keys``, so that no task sorts much more than its share, however large the files it reads."""
+    return df.repartition(*_more_tasks(df.sparkSession, rows), *keys)
 
 
 def _read(spark: SparkSession, ledger_path: str, kind: str, numbers: list[int]) -> DataFrame:
@@ -50,7 +50,7 @@ def merge_batch(batch: DataFrame, ledger_path: str, number: int) -> None:
 
     A batch that a snapshot already holds must have the same rows as before.
     """
-    (current_lines(_spread(batch, batch.count())).select(*JOURNAL_LINES.fieldNames())
+    (current_lines(spread(batch, batch.count(), "txn_id")).select(*JOURNAL_LINES.fieldNames())
      .write.mode("overwrite").parquet(f"{ledger_path}/batch={int(number)}"))
 
 
@@ -80,12 +80,12 @@ def read_ledger(spark: SparkSession, ledger_path: str, before: int | None = None
     if newer:
         arrived = _read(spark, ledger_path, "batch", newer)
         n_arrived = arrived.count()
-        lines = current_lines(_spread(arrived, n_arrived))
+        lines = current_lines(spread(arrived, n_arrived, "txn_id"))
     if snapshots:
         snapshot = _read(spark, ledger_path, "snapshot", snapshots[-1:])
         few = bool(newer) and n_arrived <= MOST_SENT
         if newer and not few:
-            snapshot = _spread(snapshot, snapshot.count())
+            snapshot = spread(snapshot, snapshot.count(), "txn_id")
         lines = put_over(snapshot, lines, few) if newer else snapshot
     return lines.select(*JOURNAL_LINES.fieldNames())
 
