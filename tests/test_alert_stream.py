@@ -43,3 +43,23 @@ def test_alerts_equal_a_row_by_row_pass(spark, scratch_dir):
     assert expected
     got = [r.txn_id for r in js.streamed_alerts(spark, f"{scratch_dir}/out").collect()]
     assert sorted(got) == sorted(expected)
+
+
+def test_large_groups_are_cut_with_the_same_alerts(spark):
+    """Groups too large for a task are cut by the hour; copies count once, and earlier totals are carried on."""
+    lines = [_line(i, 7 * (i // 3), f"{10 + i * i % 97}.00", name="Rent" if i % 4 else None) for i in range(200)]
+    first = spark.createDataFrame(lines[:90] + lines[5:9], JOURNAL_LINES)
+    second = spark.createDataFrame(lines[90:] + lines[120:130], JOURNAL_LINES)
+    found = []
+    for most in (1000, 20):
+        alerts, totals = js.alerts_in_batch(first, None, most=most)
+        more, after = js.alerts_in_batch(second, totals, most=most)
+        found.append((sorted(map(tuple, alerts.union(more).collect())), sorted(map(str, after.collect()))))
+    assert found[0][0] and found[0] == found[1]
+
+
+def test_a_batch_is_sorted_once(spark):
+    """Groups of ordinary size need one shuffle and one sort of the rows."""
+    rows = spark.createDataFrame([_line(1, 0, "15.00"), _line(2, 1, "15.00")], JOURNAL_LINES)
+    plan = js.alerts_in_batch(rows, None)[0]._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and plan.count("Sort [") == 1 and "Join" not in plan
