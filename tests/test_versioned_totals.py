@@ -6,6 +6,8 @@ import datetime as dt
 from decimal import Decimal
 from glob import glob
 
+from pyspark.sql import functions as F
+
 from ledgerloom.schemas import JOURNAL_LINES
 from ledgerloom.streaming import journal as js
 
@@ -46,3 +48,24 @@ def test_state_is_kept_on_disk(spark, scratch_dir):
     js.stream_period_totals(js.journal_stream(spark, f"{scratch_dir}/drop"), f"{scratch_dir}/out",
                             f"{scratch_dir}/checkpoint")
     assert glob(f"{scratch_dir}/checkpoint/state/0/*/*.changelog") and spark.conf.get(setting) == before
+
+
+def test_state_holds_many_lines_in_one_entry(spark, scratch_dir, monkeypatch):
+    """Looking up and saving each line by itself made a large ledger's state slow."""
+    monkeypatch.setattr(js, "PACKED_AT_ONCE", 5_000)
+    n = 25_000
+
+    def deliver(revision, debit, every):
+        made = {"txn_id": F.col("id"), "revision": F.lit(revision), "book_id": F.col("id") % 3, "month": F.lit("March"),
+                "year": F.lit(2024), "debit": F.lit(debit), "posted_at": F.lit(dt.datetime(2024, 3, 5))}
+        lines = spark.range(0, n, every, 1).select(*[
+            made.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in JOURNAL_LINES])
+        lines.write.mode("append").parquet(f"{scratch_dir}/drop")
+        js.stream_period_totals(js.journal_stream(spark, f"{scratch_dir}/drop"), f"{scratch_dir}/out",
+                                f"{scratch_dir}/checkpoint")
+        totals = js.streamed_period_totals(spark, f"{scratch_dir}/out")
+        return tuple(totals.agg(F.count("*"), F.sum("n_lines"), F.sum("total_debit")).first())
+
+    assert deliver(0, 2, every=1) == (3, n, 2 * n)
+    assert deliver(1, 5, every=10) == (3, n, 2 * n + 3 * n // 10)
+    assert spark.read.format("statestore").load(f"{scratch_dir}/checkpoint").count() <= js.ID_GROUPS
