@@ -69,3 +69,16 @@ def test_state_holds_many_lines_in_one_entry(spark, scratch_dir, monkeypatch):
     assert deliver(0, 2, every=1) == (3, n, 2 * n)
     assert deliver(1, 5, every=10) == (3, n, 2 * n + 3 * n // 10)
     assert spark.read.format("statestore").load(f"{scratch_dir}/checkpoint").count() <= js.ID_GROUPS
+
+
+def test_changes_tell_the_latest_posting_time(spark):
+    """Closing months needs that time; it comes with the totals, without going through the lines once more."""
+    versions = ("txn_id bigint, versions array<struct<revision:int,on_time:boolean,book_id:bigint,period:date,"
+                "debit_c:bigint,credit_c:bigint,arrived:bigint,posted_us:bigint>>")
+    march = dt.date(2024, 3, 1)
+    rows = [(2, [(0, True, 1, march, 100, 0, 4, 99), (0, True, 1, march, 100, 0, 5, 7)]),  # sent again
+            (3, [(0, False, 1, march, 100, 0, 5, 8)])]
+    updated = spark.createDataFrame(rows, versions)
+    changes = js.version_changes(updated, 5)
+    assert [(r.d_lines, r.posted_us) for r in changes["deltas"].collect()] == [(0, 8)]
+    assert [r.txn_id for r in changes["late"].collect()] == [3]
